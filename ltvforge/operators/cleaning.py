@@ -60,6 +60,11 @@ def typed_events(log: DataFrame) -> DataFrame:
     orders and ``is_new`` (verb exactly 'NEW').
     """
     checked = with_reason(distinct_events(log)).filter(F.col("reason").isNull()).drop("reason")
+    return type_rows(checked)
+
+
+def type_rows(checked: DataFrame) -> DataFrame:
+    """Typed columns of rows already known to be usable and distinct."""
     return checked.select(
         "seq",
         "type",

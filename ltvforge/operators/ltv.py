@@ -86,9 +86,17 @@ def customer_ltv_events(
         raise ValueError(f"unknown history mode {history!r}")
     deltas = changes.order_deltas(of_type(activity, "ORDER"), order)
     weekly = weekly_activity(of_type(activity, "SITE_VISIT"), deltas)
+    return ltv_from_weekly(
+        weekly, changes.registered_customers(typed, order), event_span_weeks(typed), lifetime_years
+    )
+
+
+def ltv_from_weekly(
+    weekly: DataFrame, registered: DataFrame, span: DataFrame, lifetime_years: int = LIFETIME_YEARS
+) -> DataFrame:
+    """Events-profile LTV from weekly activity ``(customer, week_id, visits, revenue)``,
+    registered customers ``(customer_id, first_seq)`` and the one-row span."""
     stats = customer_week_stats(weekly, "customer").withColumnRenamed("customer", "customer_id")
-    span = event_span_weeks(typed)
-    registered = changes.registered_customers(typed, order)
     joined = registered.join(stats, "customer_id", "left").crossJoin(F.broadcast(span))
     w = F.col("span_weeks")
     s_fixed = F.coalesce(F.col("s_fixed"), F.lit(0).cast("bigint"))

@@ -41,22 +41,39 @@ def weekly_activity(visits: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def event_span_weeks(typed: DataFrame) -> DataFrame:
-    """``W`` of the events profile: one row, ``span_weeks``.
+def span_bounds(typed: DataFrame) -> DataFrame:
+    """One row ``(a, b)``: the first and last event by instant, lowest seq on ties.
 
-    The earliest and latest instants (lowest seq on ties) are each widened by
-    their weekday + 1 days, Monday 0; whole days are floor-divided by 7, with
-    a minimum of 1.  Null when there are no usable events.
+    Bounds of parts of a log combine with :func:`merge_span_bounds`, which is
+    how a stream keeps them up to date.
     """
     first = F.min(F.struct("ts", "seq", "event_date"))
     last = F.max(F.struct(F.col("ts"), (-F.col("seq")).alias("neg_seq"), F.col("event_date")))
-    agg = typed.agg(first.alias("a"), last.alias("b"))
+    return typed.agg(first.alias("a"), last.alias("b"))
+
+
+def merge_span_bounds(bounds: DataFrame) -> DataFrame:
+    """Combines several rows of :func:`span_bounds` into one."""
+    return bounds.agg(F.min("a").alias("a"), F.max("b").alias("b"))
+
+
+def span_from_bounds(bounds: DataFrame) -> DataFrame:
     span_days = F.floor(
         (F.unix_micros(F.col("b.ts")) - F.unix_micros(F.col("a.ts"))) / F.lit(MICROS_PER_DAY)
     )
     widened = span_days + weekday_monday0("a.event_date") + 1 + weekday_monday0("b.event_date") + 1
     weeks = F.greatest(F.floor(widened / 7), F.lit(1)).cast("bigint")
-    return agg.select(F.when(F.col("a").isNotNull(), weeks).alias("span_weeks"))
+    return bounds.select(F.when(F.col("a").isNotNull(), weeks).alias("span_weeks"))
+
+
+def event_span_weeks(typed: DataFrame) -> DataFrame:
+    """``W`` of the events profile: one row, ``span_weeks``.
+
+    The earliest and latest instants (lowest seq on ties) are each widened by
+    their weekday + 1 days, Monday 0; whole days are floor-divided by 7, with
+    a minimum of 1.  Null when there are no usable events.
+    """
+    return span_from_bounds(span_bounds(typed))
 
 
 def weekly_activity_events(typed: DataFrame, deltas: DataFrame) -> DataFrame:
