@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ltvforge.operators.cleaning import once
 from ltvforge.operators.events import of_type
 from ltvforge.schemas import MONEY
 
@@ -35,8 +36,11 @@ def current_customers(typed: DataFrame) -> DataFrame:
     latest = F.max_by(
         F.struct("last_name", "adr_city", "adr_state", "verb", "event_date"), F.col("seq")
     )
+    profile = once(of_type(typed, "CUSTOMER").select(
+        "seq", "customer", "event_time", "last_name", "adr_city", "adr_state", "verb", "event_date"
+    ))
     return (
-        of_type(typed, "CUSTOMER")
+        profile
         .groupBy(F.col("customer").alias("customer_id"))
         .agg(
             F.min_by("event_time", "seq").alias("created_at"),
@@ -73,8 +77,9 @@ def registered_customers(typed: DataFrame, order: str = ARRIVAL) -> DataFrame:
 def current_orders_events(typed: DataFrame) -> DataFrame:
     """Current state of each order ``(customer, key)``: latest amount and dates."""
     last = F.max_by(F.struct("amount", "is_new", "event_time"), F.col("seq"))
+    events = once(of_type(typed, "ORDER").select("seq", "customer", "key", "amount", "is_new", "event_time"))
     return (
-        of_type(typed, "ORDER")
+        events
         .groupBy("customer", F.col("key").alias("order_id"))
         .agg(
             last.alias("last"),
@@ -119,6 +124,10 @@ def order_deltas(orders: DataFrame, order: str = ARRIVAL) -> DataFrame:
     there is none.  Revisions that change nothing are dropped.
     """
     key = _order_key(order)
+    # One shuffle by order: it both removes copies and groups each order's events.
+    orders = once(
+        orders.select("seq", "customer", "key", "week_id", "is_new", "amount", "ts").repartition("customer", "key")
+    )
     w = Window.partitionBy("customer", "key").orderBy(key)
     prev = F.lag("amount").over(w)
     delta = F.when(F.col("is_new"), F.col("amount")).otherwise(
@@ -163,7 +172,8 @@ def customer_profile_history(typed: DataFrame) -> DataFrame:
     """Every CUSTOMER event as a profile version with the period it was current."""
     w = Window.partitionBy("customer").orderBy("seq")
     nxt = F.lead("ts").over(w)
-    return of_type(typed, "CUSTOMER").select(
+    profile = once(of_type(typed, "CUSTOMER").select("customer", "seq", "last_name", "adr_city", "adr_state", "ts"))
+    return profile.select(
         F.col("customer").alias("customer_id"),
         F.row_number().over(w).cast("int").alias("version"),
         "seq",

@@ -34,6 +34,20 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """One row per event, for rows projected from the log including ``seq``.
+
+    Rows that share a seq are copies of one delivered event, and every column
+    here is computed from the row alone, so a plain ``distinct`` over the
+    projected columns leaves one row per seq.  Unlike ``dropDuplicates`` by
+    seq, it aggregates with hashing, lets filters on any column run before it
+    (down to the Parquet scan), and keeps only the columns the caller uses.
+    Operators call it right after selecting their columns; aggregates that
+    copies cannot change (min, max, latest-wins) skip it.
+    """
+    return rows.distinct()
+
+
 def with_reason(log: DataFrame) -> DataFrame:
     """Adds ``reason``: 'bad_time', 'bad_amount' (orders only) or null for usable rows."""
     return log.withColumn(
@@ -45,8 +59,8 @@ def with_reason(log: DataFrame) -> DataFrame:
 
 def validate_event_log(log: DataFrame) -> DataFrame:
     """Every distinct event that cannot be used, with its reason."""
-    return (
-        with_reason(distinct_events(log))
+    return once(
+        with_reason(log)
         .filter(F.col("reason").isNotNull())
         .select("seq", "batch", "type", "event_time", "total_amount", "reason")
     )
@@ -55,11 +69,11 @@ def validate_event_log(log: DataFrame) -> DataFrame:
 def typed_events(log: DataFrame) -> DataFrame:
     """Usable events, typed, with their raw payload kept alongside.
 
-    Adds ``customer`` (``customer_id``, else ``key``), the instant ``ts``, the
+    Copies of a re-delivered event are still present; see :func:`once`.  Adds ``customer`` (``customer_id``, else ``key``), the instant ``ts``, the
     local ``event_date``, the Monday-start ``week_id``, exact ``amount`` for
     orders and ``is_new`` (verb exactly 'NEW').
     """
-    checked = with_reason(distinct_events(log)).filter(F.col("reason").isNull()).drop("reason")
+    checked = with_reason(log).filter(F.col("reason").isNull()).drop("reason")
     return type_rows(checked)
 
 
@@ -87,4 +101,4 @@ CLEAN_COLUMNS = [
 
 def clean_event_log(log: DataFrame) -> DataFrame:
     """The typed, de-duplicated log without payload columns."""
-    return typed_events(log).select(*CLEAN_COLUMNS)
+    return once(typed_events(log).select(*CLEAN_COLUMNS))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ltvforge.functions.columns import sunday_week, tag_objects
+from ltvforge.operators.cleaning import once
 
 
 def of_type(typed: DataFrame, type_name: str) -> DataFrame:
@@ -18,19 +19,19 @@ def of_type(typed: DataFrame, type_name: str) -> DataFrame:
 
 def customer_events(typed: DataFrame) -> DataFrame:
     """Profile events with the nested address; ``updated_at`` is set on 'UPDATE' only."""
-    return of_type(typed, "CUSTOMER").select(
+    return once(of_type(typed, "CUSTOMER").select(
         "seq",
         "customer",
         "event_time",
         F.when(F.col("verb") == "UPDATE", F.col("event_date")).alias("updated_at"),
         "last_name",
         F.struct(F.col("adr_city").alias("city"), F.col("adr_state").alias("state")).alias("address"),
-    )
+    ))
 
 
 def visit_events(typed: DataFrame) -> DataFrame:
     """Site visits, duplicates kept; the page id is the event key."""
-    return of_type(typed, "SITE_VISIT").select(
+    return once(of_type(typed, "SITE_VISIT").select(
         "seq",
         "customer",
         F.col("key").alias("page_id"),
@@ -38,12 +39,12 @@ def visit_events(typed: DataFrame) -> DataFrame:
         "ts",
         "week_id",
         "tags",
-    )
+    ))
 
 
 def order_events(typed: DataFrame) -> DataFrame:
     """Order events; ``is_new`` only for verb exactly 'NEW', any other verb revises."""
-    return of_type(typed, "ORDER").select(
+    return once(of_type(typed, "ORDER").select(
         "seq",
         "customer",
         F.col("key").alias("order_id"),
@@ -52,18 +53,18 @@ def order_events(typed: DataFrame) -> DataFrame:
         "ts",
         "week_id",
         "amount",
-    )
+    ))
 
 
 def image_events(typed: DataFrame) -> DataFrame:
     """Image uploads with the nested camera data as given."""
-    return of_type(typed, "IMAGE").select(
+    return once(of_type(typed, "IMAGE").select(
         "seq",
         "customer",
         F.col("key").alias("image_id"),
         F.col("event_date").alias("upload_date"),
         F.struct("camera_make", "camera_model").alias("camera_data"),
-    )
+    ))
 
 
 def visit_tags(typed: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def visit_tags(typed: DataFrame) -> DataFrame:
     and tags that are not an array or object, give no rows.  Values that are
     not strings keep their JSON text.
     """
-    visits = of_type(typed, "SITE_VISIT").select(
+    visits = once(of_type(typed, "SITE_VISIT").select(
         "seq", "customer", F.col("key").alias("page_id"), "tags"
-    )
+    ))
     t = F.trim(F.col("tags"))
     wrapped = F.when(t.startswith("{"), F.concat(F.lit("["), t, F.lit("]"))).otherwise(t)
     elements = visits.select(
@@ -91,12 +92,12 @@ def visit_tags(typed: DataFrame) -> DataFrame:
 
 def week_labels(typed: DataFrame) -> DataFrame:
     """Both profiles' week labels of every usable event."""
-    return typed.select(
+    return once(typed.select(
         "seq",
         "event_date",
         F.col("week_id").alias("monday_week"),
         sunday_week(F.to_date("ts")).alias("sunday_week"),
-    )
+    ))
 
 
 __all__ = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ltvforge.operators import changes, cleaning
-from ltvforge.operators.cleaning import ACTIVITY_TYPES, KNOWN_TYPES
+from ltvforge.operators.cleaning import ACTIVITY_TYPES, KNOWN_TYPES, once
 from ltvforge.operators.events import of_type
 from ltvforge.schemas import FOREIGN_KEYS, MONEY, PRIMARY_KEYS
 
@@ -84,7 +84,7 @@ def unregistered_customers(typed: DataFrame) -> DataFrame:
 def unregistered_activity(typed: DataFrame) -> DataFrame:
     """Activity counts and booked revenue of ids that never registered."""
     counts = (
-        typed.filter(F.col("type").isin(*ACTIVITY_TYPES))
+        once(typed.filter(F.col("type").isin(*ACTIVITY_TYPES)).select("seq", "customer", "type"))
         .groupBy("customer")
         .agg(
             F.count(F.when(F.col("type") == "SITE_VISIT", 1)).alias("n_visits"),
@@ -109,8 +109,10 @@ def unregistered_activity(typed: DataFrame) -> DataFrame:
 def quality_summary_by_batch(log: DataFrame) -> DataFrame:
     """Per delivered batch: rows, repeats, rejects by reason, unknown types, unregistered ids."""
     raw = log.groupBy("batch").agg(F.count(F.lit(1)).alias("n_rows"))
-    checked = cleaning.with_reason(cleaning.distinct_events(log)).withColumn(
-        "customer", F.coalesce("customer_id", "key")
+    checked = once(
+        cleaning.with_reason(log).select(
+            "seq", "batch", "type", "reason", F.coalesce("customer_id", "key").alias("customer")
+        )
     )
     clean = checked.filter(F.col("reason").isNull())
     unregistered = unregistered_customers(
@@ -144,7 +146,9 @@ def late_events(typed: DataFrame, block_size: int = LATE_BLOCK_SIZE) -> DataFram
     maximum of all earlier blocks from a small per-block aggregate.  No step
     puts the whole log in one partition.
     """
-    rows = typed.select("seq", "type", "customer", "ts", F.floor(F.col("seq") / block_size).alias("block"))
+    rows = once(typed.select("seq", "type", "customer", "ts")).withColumn(
+        "block", F.floor(F.col("seq") / block_size)
+    )
     block_max = rows.groupBy("block").agg(F.max("ts").alias("block_max"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prior_blocks = block_max.select("block", F.max("block_max").over(earlier).alias("prior_max"))

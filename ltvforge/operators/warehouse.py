@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ltvforge.operators import changes
+from ltvforge.operators.cleaning import once
 from ltvforge.operators.events import of_type
 
 MISSING = "\u0000"  # stands for null inside a hashed key, so null differs from ''
@@ -88,7 +89,8 @@ def derive_customers(typed: DataFrame) -> DataFrame:
 
 
 def derive_site_visits(typed: DataFrame) -> DataFrame:
-    return of_type(typed, "SITE_VISIT").select(
+    visits = once(of_type(typed, "SITE_VISIT").select("seq", "customer", "ts", "key", "tags"))
+    return visits.select(
         F.col("customer").alias("customer_id"),
         F.col("ts").alias("visit_time"),
         F.col("key").alias("page_id"),
@@ -130,7 +132,8 @@ def derive_camera_models(images: DataFrame) -> DataFrame:
 def derive_order_versions(typed: DataFrame) -> DataFrame:
     """Every ORDER event as the next version of its order id (any verb)."""
     w = Window.partitionBy("key").orderBy("seq")
-    return of_type(typed, "ORDER").select(
+    events = once(of_type(typed, "ORDER").select("seq", "key", "ts", "customer", "amount").repartition("key"))
+    return events.select(
         F.col("key").alias("order_id"),
         F.row_number().over(w).cast("int").alias("version"),
         F.col("ts").alias("order_time"),

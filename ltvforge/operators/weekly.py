@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ltvforge.functions.columns import sunday_week, weekday_monday0
+from ltvforge.operators.cleaning import once
 from ltvforge.operators.events import of_type
 from ltvforge.schemas import MONEY
 
@@ -22,11 +23,13 @@ MICROS_PER_DAY = 86_400_000_000
 def weekly_activity(visits: DataFrame, deltas: DataFrame) -> DataFrame:
     """Visits and booked revenue per ``(customer, week_id)``; a missing side is 0.
 
+    ``visits`` are visit events (copies allowed, see ``once``); ``deltas`` are
+    order deltas, one row per event.
     Both inputs are stacked and summed in one aggregation, which combines
     partially on each task before the shuffle, so a customer with a great many
     rows costs one small row per task and week.
     """
-    v = visits.select(
+    v = once(visits.select("seq", "customer", "week_id")).select(
         "customer", "week_id", F.lit(1).cast("bigint").alias("visits"),
         F.lit(0).cast(MONEY).alias("revenue"),
     )

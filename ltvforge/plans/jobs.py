@@ -49,9 +49,11 @@ def order_amounts(spark: SparkSession, folder: str) -> DataFrame:
     from ltvforge.functions.columns import parse_amount
 
     session.configure(spark)
-    orders = cleaning.distinct_events(read_event_log(spark, folder)).filter(F.col("type") == "ORDER")
+    orders = read_event_log(spark, folder).filter(F.col("type") == "ORDER")
     amount = parse_amount("total_amount")
-    return orders.select("seq", "total_amount", amount.alias("amount"), amount.isNotNull().alias("ok"))
+    return cleaning.once(
+        orders.select("seq", "total_amount", amount.alias("amount"), amount.isNotNull().alias("ok"))
+    )
 
 
 # Typed selections -----------------------------------------------------------
@@ -97,8 +99,8 @@ def current_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_since_reset(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.activity_since_reset(typed_log(spark, folder)).select(
-        "seq", "type", "customer", "key", "week_id"
+    return cleaning.once(
+        changes.activity_since_reset(typed_log(spark, folder)).select("seq", "type", "customer", "key", "week_id")
     )
 
 
