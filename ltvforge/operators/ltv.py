@@ -97,7 +97,12 @@ def ltv_from_weekly(
     """Events-profile LTV from weekly activity ``(customer, week_id, visits, revenue)``,
     registered customers ``(customer_id, first_seq)`` and the one-row span."""
     stats = customer_week_stats(weekly, "customer").withColumnRenamed("customer", "customer_id")
-    joined = registered.join(stats, "customer_id", "left").crossJoin(F.broadcast(span))
+    # The span is a global aggregate with exactly one row: a scalar subquery
+    # computes it once and inlines the value, with no join. It is projected
+    # once so that the three outputs share one subquery.
+    joined = registered.join(stats, "customer_id", "left").withColumn(
+        "span_weeks", span.select("span_weeks").scalar()
+    )
     w = F.col("span_weeks")
     s_fixed = F.coalesce(F.col("s_fixed"), F.lit(0).cast("bigint"))
     v = F.coalesce(F.col("v"), F.lit(0).cast("bigint"))
@@ -135,7 +140,7 @@ def ltv_from_visit_weeks(
         F.sum("visits").alias("v"),
     )
     w = F.when(F.col("span_weeks") != 0, F.col("span_weeks"))
-    return stats.crossJoin(F.broadcast(span)).select(
+    return stats.withColumn("span_weeks", span.select("span_weeks").scalar()).select(
         "customer_id", ltv_expr(F.col("s_fixed"), F.col("v"), w, lifetime_years).alias("ltv")
     )
 

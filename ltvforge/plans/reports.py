@@ -105,13 +105,14 @@ def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
     tables_ltv = ltv.customer_ltv_tables(derived_visits, warehouse.derive_order_versions(typed)).select(
         "customer_id", F.col("ltv").alias("ltv_tables")
     )
-    spans = weekly.event_span_weeks(typed).select(F.col("span_weeks").alias("span_weeks_events")).crossJoin(
-        weekly.visit_span_weeks_tables(weekly.weekly_visits_tables(derived_visits)).select(
-            F.col("span_weeks").alias("span_weeks_tables")
-        )
-    )
-    return (
-        events_ltv.join(tables_ltv, "customer_id", "full")
-        .crossJoin(F.broadcast(spans))
-        .select("customer_id", "ltv_events", "ltv_tables", "span_weeks_events", "span_weeks_tables")
+    span_events = weekly.event_span_weeks(typed).select("span_weeks").scalar()
+    span_tables = weekly.visit_span_weeks_tables(weekly.weekly_visits_tables(derived_visits)).select(
+        "span_weeks"
+    ).scalar()
+    return events_ltv.join(tables_ltv, "customer_id", "full").select(
+        "customer_id",
+        "ltv_events",
+        "ltv_tables",
+        span_events.alias("span_weeks_events"),
+        span_tables.alias("span_weeks_tables"),
     )
