@@ -75,7 +75,8 @@ def registered_customers(typed: DataFrame, order: str = ARRIVAL) -> DataFrame:
 
 
 def current_orders_events(typed: DataFrame) -> DataFrame:
-    """Current state of each order ``(customer, key)``: latest amount and dates."""
+    """Current state of each order ``(customer, key)``: latest amount and dates,
+    and ``last_seq``, the seq of its latest event."""
     last = F.max_by(F.struct("amount", "is_new", "event_time"), F.col("seq"))
     events = once(of_type(typed, "ORDER").select("seq", "customer", "key", "amount", "is_new", "event_time"))
     return (
@@ -85,6 +86,7 @@ def current_orders_events(typed: DataFrame) -> DataFrame:
             last.alias("last"),
             F.max_by("event_time", F.when(F.col("is_new"), F.col("seq"))).alias("order_date"),
             F.count(F.lit(1)).alias("n_events"),
+            F.max("seq").alias("last_seq"),
         )
         .select(
             "customer",
@@ -93,13 +95,14 @@ def current_orders_events(typed: DataFrame) -> DataFrame:
             F.when(~F.col("last.is_new"), F.col("last.event_time")).alias("update_date"),
             F.col("last.amount").alias("amount"),
             "n_events",
+            "last_seq",
         )
     )
 
 
 def current_images(typed: DataFrame) -> DataFrame:
-    """The last upload of each ``(customer, image id)``."""
-    last = F.max_by(F.struct("event_date", "camera_make", "camera_model", "ts"), F.col("seq"))
+    """The last upload of each ``(customer, image id)``, with its ``last_seq``."""
+    last = F.max_by(F.struct("event_date", "camera_make", "camera_model", "ts", "seq"), F.col("seq"))
     return (
         of_type(typed, "IMAGE")
         .groupBy("customer", F.col("key").alias("image_id"))
@@ -111,6 +114,7 @@ def current_images(typed: DataFrame) -> DataFrame:
             F.col("last.camera_make").alias("camera_make"),
             F.col("last.camera_model").alias("camera_model"),
             F.col("last.ts").alias("upload_ts"),
+            F.col("last.seq").alias("last_seq"),
         )
     )
 

@@ -91,11 +91,11 @@ def current_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_orders_events(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.current_orders_events(typed_log(spark, folder))
+    return changes.current_orders_events(typed_log(spark, folder)).drop("last_seq")
 
 
 def current_images(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.current_images(typed_log(spark, folder)).drop("upload_ts")
+    return changes.current_images(typed_log(spark, folder)).drop("upload_ts", "last_seq")
 
 
 def activity_since_reset(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,11 @@ def customer_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.customer_documents(typed_log(spark, folder))
 
 
+def customer_document_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer documents in parts of bounded size, one row per customer and part."""
+    return documents.customer_document_parts(typed_log(spark, folder))
+
+
 def export_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the documents as JSON Lines and returns collection sizes read back."""
     path = _out(spark, folder, "customer_documents_json")
