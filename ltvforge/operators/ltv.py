@@ -31,6 +31,7 @@ from ltvforge.operators.weekly import (
     weekly_revenue_tables,
     weekly_visits_tables,
 )
+from ltvforge.schemas import MONEY
 
 WEEKS_PER_YEAR = 52
 LIFETIME_YEARS = 10
@@ -78,12 +79,11 @@ def customer_ltv_events(
     span ``W`` always comes from the whole clean log.  Customers without
     activity get zeros; ids without a CUSTOMER event are not output.
     """
-    if history == RESET:
-        activity = changes.activity_since_reset(typed)
-    elif history == KEEP:
-        activity = typed
-    else:
+    if history == KEEP:
+        return _customer_ltv_single_pass(typed, order, lifetime_years)
+    if history != RESET:
         raise ValueError(f"unknown history mode {history!r}")
+    activity = changes.activity_since_reset(typed)
     deltas = changes.order_deltas(of_type(activity, "ORDER"), order)
     weekly = weekly_activity(of_type(activity, "SITE_VISIT"), deltas)
     return ltv_from_weekly(
@@ -91,6 +91,62 @@ def customer_ltv_events(
     )
 
 
+def _customer_ltv_single_pass(typed: DataFrame, order: str, lifetime_years: int) -> DataFrame:
+    """Events-profile LTV with history kept, with one pass over the activity.
+
+    Copies of a re-delivered event share customer and key, so one shuffle by
+    ``(customer, key)`` both removes copies and brings each order's events
+    together for the revision ``lag``.  Every row then feeds one chain of
+    hash aggregates: per customer and week (visits, revenue, first CUSTOMER
+    seq), then per customer (``S``, ``V``).  The busiest customer is spread
+    over its keys in the first shuffle and combined partially before the
+    later ones.  The span is a global aggregate of its own (a scalar
+    subquery), and in event-time order the first CUSTOMER event comes from a
+    separate aggregate of CUSTOMER rows.
+    """
+    rows = (
+        typed.filter(F.col("type").isin("CUSTOMER", "SITE_VISIT", "ORDER"))
+        .select("seq", "type", "customer", "key", "week_id", "is_new", "amount", "ts")
+        .repartition("customer", "key")
+        .distinct()
+    )
+    w = Window.partitionBy("customer", "key", "type").orderBy(changes._order_key(order))
+    delta = F.when(F.col("is_new"), F.col("amount")).otherwise(
+        F.col("amount") - F.coalesce(F.lag("amount").over(w), F.lit(0).cast(MONEY))
+    ).cast(MONEY)
+    contributions = rows.select(
+        "customer",
+        "week_id",
+        (F.col("type") == "SITE_VISIT").cast("bigint").alias("visits"),
+        F.when(F.col("type") == "ORDER", delta).otherwise(F.lit(0).cast(MONEY)).alias("revenue"),
+        F.when(F.col("type") == "CUSTOMER", F.col("seq")).alias("customer_seq"),
+    )
+    weekly = contributions.groupBy("customer", "week_id").agg(
+        F.sum("visits").alias("visits"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.min("customer_seq").alias("customer_seq"),
+    )
+    per_customer = weekly.groupBy(F.col("customer").alias("customer_id")).agg(
+        F.sum(_ratio("revenue", "visits")).alias("s_fixed"),
+        F.sum("visits").alias("v"),
+        F.min("customer_seq").alias("first_seq"),
+    ).filter(F.col("first_seq").isNotNull())
+    if order != ARRIVAL:
+        per_customer = per_customer.drop("first_seq").join(
+            changes.registered_customers(typed, order), "customer_id"
+        )
+    registered = per_customer.withColumn("span_weeks", event_span_weeks(typed).select("span_weeks").scalar())
+    w_col = F.col("span_weeks")
+    s_fixed = F.coalesce(F.col("s_fixed"), F.lit(0).cast("bigint"))
+    return registered.select(
+        "customer_id",
+        "first_seq",
+        ((s_fixed.cast("double") / F.lit(FIXED_POINT_SCALE)) / w_col).alias("weekly_rev_per_visits_revenue"),
+        (F.col("v") / w_col).alias("weekly_average_visits"),
+        ltv_expr(s_fixed, F.col("v"), w_col, lifetime_years).alias("ltv"),
+    )
+
+
 def ltv_from_weekly(
     weekly: DataFrame, registered: DataFrame, span: DataFrame, lifetime_years: int = LIFETIME_YEARS
 ) -> DataFrame:
