@@ -18,7 +18,7 @@ ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
 
 
-def _order_key(order: str):
+def order_key(order: str):
     """Sort key of events: arrival position, or instant then position."""
     if order == ARRIVAL:
         return F.col("seq")
@@ -66,7 +66,7 @@ def registered_customers(typed: DataFrame, order: str = ARRIVAL) -> DataFrame:
 
     ``first_seq`` is the seq of the first CUSTOMER event in the chosen order.
     """
-    first = F.min("seq") if order == ARRIVAL else F.min_by("seq", _order_key(order))
+    first = F.min("seq") if order == ARRIVAL else F.min_by("seq", order_key(order))
     return (
         of_type(typed, "CUSTOMER")
         .groupBy(F.col("customer").alias("customer_id"))
@@ -127,7 +127,7 @@ def order_deltas(orders: DataFrame, order: str = ARRIVAL) -> DataFrame:
     books the difference from the order's previous event, or its full amount if
     there is none.  Revisions that change nothing are dropped.
     """
-    key = _order_key(order)
+    key = order_key(order)
     # One shuffle by order: it both removes copies and groups each order's events.
     orders = once(
         orders.select("seq", "customer", "key", "week_id", "is_new", "amount", "ts").repartition("customer", "key")

@@ -110,7 +110,7 @@ def _customer_ltv_single_pass(typed: DataFrame, order: str, lifetime_years: int)
         .repartition("customer", "key")
         .distinct()
     )
-    w = Window.partitionBy("customer", "key", "type").orderBy(changes._order_key(order))
+    w = Window.partitionBy("customer", "key", "type").orderBy(changes.order_key(order))
     delta = F.when(F.col("is_new"), F.col("amount")).otherwise(
         F.col("amount") - F.coalesce(F.lag("amount").over(w), F.lit(0).cast(MONEY))
     ).cast(MONEY)
