@@ -21,6 +21,10 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # Characters stripped from both ends of an order amount, then white space.
 CURRENCY_CHARS = "USD"
 
+# White space as a regular expression's \s knows it: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -69,7 +73,7 @@ def sunday_week(d: str | Column) -> Column:
 
 def _amount_text(total_amount: Column) -> Column:
     stripped = F.btrim(total_amount, F.lit(CURRENCY_CHARS))
-    return F.regexp_replace(stripped, r"^\s+|\s+$", "")
+    return F.btrim(stripped, F.lit(WHITE_SPACE))
 
 
 def parse_amount(total_amount: str | Column = "total_amount") -> Column:

@@ -68,6 +68,10 @@ def test_time_validity(spark, text, good):
         ("9.50 EUR", None),
         ("1,200.00 USD", None),
         (" 24.00 USD ", None),
+        ("\t9.50\nUSD", Decimal("9.50")),
+        ("USD\x0b7\r", Decimal("7.00")),
+        ("\f 8 \r\nUSD", Decimal("8.00")),
+        ("U S D", None),
         (None, None),
     ],
 )
