@@ -9,7 +9,7 @@ versions, and ``W`` from the first to the last visit week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ltvforge.functions.columns import sunday_week, weekday_monday0
@@ -105,23 +105,28 @@ def order_version_deltas(order_versions: DataFrame) -> DataFrame:
 
     Rows repeated in all columns count once.  A version with differing rows is
     ambiguous and left out.  After a gap, or when either amount is null, the
-    full amount counts.  Everything happens inside one shuffle by order id.
+    full amount counts.  Copies collapse in a map-side distinct, each
+    ``(order_id, version)`` is then one small group, and the previous version
+    is found with an equi-join on ``(order_id, version - 1)``; an order with
+    very many versions is never gathered into one task.
     """
-    by_order = order_versions.repartition("order_id").dropDuplicates()
-    w = Window.partitionBy("order_id").orderBy("version")
-    same_version = w.rangeBetween(0, 0)
-    unique = by_order.withColumn("n_rows", F.count(F.lit(1)).over(same_version)).filter(
-        F.col("n_rows") == 1
+    per_version = order_versions.dropDuplicates().groupBy("order_id", "version").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.first("customer_id").alias("customer_id"),
+        F.first("order_time").alias("order_time"),
+        F.first("amount").alias("amount"),
     )
-    prev_version = F.lag("version").over(w)
-    prev_amount = F.lag("amount").over(w)
+    # A key with a single distinct row is exact under first().
+    unique = per_version.filter(F.col("n_rows") == 1).drop("n_rows")
+    previous = unique.select(
+        "order_id", (F.col("version") + 1).alias("version"), F.col("amount").alias("prev_amount")
+    )
+    joined = unique.join(previous, ["order_id", "version"], "left")
     delta = F.when(
-        (prev_version == F.col("version") - 1)
-        & F.col("amount").isNotNull()
-        & prev_amount.isNotNull(),
-        F.col("amount") - prev_amount,
+        F.col("amount").isNotNull() & F.col("prev_amount").isNotNull(),
+        F.col("amount") - F.col("prev_amount"),
     ).otherwise(F.col("amount"))
-    return unique.select(
+    return joined.select(
         "order_id",
         "version",
         "customer_id",
@@ -160,30 +165,23 @@ def current_orders_tables(order_versions: DataFrame) -> DataFrame:
     """The highest version of every stored order, flagged when that version is ambiguous.
 
     Repeated rows count once.  When the highest version has differing rows,
-    its amount and time are null and ``ambiguous`` is true.  All steps share
-    one shuffle by order id.
+    its amount and time are null and ``ambiguous`` is true.  The work is a
+    chain of hash aggregates (distinct rows, then per order and version, then
+    per order), each combined map-side before its shuffle, so an order with
+    very many versions or copies is never gathered into one group.
     """
-    rows = order_versions.repartition("order_id").dropDuplicates()
-    w = Window.partitionBy("order_id")
-    annotated = rows.select(
-        "*",
-        F.max("version").over(w).alias("top_version"),
-        F.min(F.struct("version", "order_time")).over(w)["order_time"].alias("first_time"),
-        F.size(F.collect_set("version").over(w)).cast("bigint").alias("n_versions"),
-    )
-    top = (
-        annotated.filter(F.col("version") == F.col("top_version"))
-        .groupBy("order_id")
-        .agg(
-            F.first("version").alias("version"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("order_time").alias("order_time"),
-            F.min("customer_id").alias("customer_id"),
-            F.min("amount").alias("amount"),
-            F.first("first_time").alias("first_time"),
-            F.first("n_versions").alias("n_versions"),
-        )
+    per_version = order_versions.dropDuplicates().groupBy("order_id", "version").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("order_time").alias("order_time"),
+        F.min("customer_id").alias("customer_id"),
+        F.min("amount").alias("amount"),
     )
+    # Versions are unique per order here, so the largest struct is the top version.
+    top = per_version.groupBy("order_id").agg(
+        F.max(F.struct("version", "n_rows", "order_time", "customer_id", "amount")).alias("top"),
+        F.min(F.struct("version", "order_time"))["order_time"].alias("first_time"),
+        F.count(F.lit(1)).alias("n_versions"),
+    ).select("order_id", "top.*", "first_time", "n_versions")
     ambiguous = F.col("n_rows") > 1
     return top.select(
         "order_id",

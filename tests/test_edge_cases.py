@@ -150,6 +150,41 @@ def test_version_gap_counts_full_amount(spark):
     assert got == [Decimal("10.00"), Decimal("25.00")]
 
 
+def test_version_after_ambiguous_or_null_version_counts_full_amount(spark):
+    versions = table(spark, "order_versions", [
+        ("o", 1, dt.datetime(2024, 1, 8), "c", Decimal("10")),
+        ("o", 2, dt.datetime(2024, 1, 9), "c", Decimal("12")),
+        ("o", 2, dt.datetime(2024, 1, 9), "c", Decimal("13")),
+        ("o", 3, dt.datetime(2024, 1, 10), "c", Decimal("20")),
+        ("o", 3, dt.datetime(2024, 1, 10), "c", Decimal("20")),
+        ("o", 4, dt.datetime(2024, 1, 11), "c", None),
+        ("o", 5, dt.datetime(2024, 1, 12), "c", Decimal("7")),
+        ("o", 6, dt.datetime(2024, 1, 13), "c", Decimal("4.5")),
+    ])
+    got = [(r["version"], r["delta"]) for r in weekly.order_version_deltas(versions).orderBy("version").collect()]
+    # Version 2 is ambiguous and left out; 3 follows it, 5 follows a null amount.
+    assert got == [
+        (1, Decimal("10.00")), (3, Decimal("20.00")), (4, None), (5, Decimal("7.00")), (6, Decimal("-2.50"))
+    ]
+
+
+def test_current_order_of_tables_flags_an_ambiguous_top_version(spark):
+    versions = table(spark, "order_versions", [
+        ("a", 1, dt.datetime(2024, 1, 8), "c", Decimal("10")),
+        ("a", 1, dt.datetime(2024, 1, 8), "c", Decimal("10")),
+        ("a", 3, dt.datetime(2024, 1, 9), "c", Decimal("12")),
+        ("a", 3, dt.datetime(2024, 1, 9), "c", Decimal("13")),
+        ("b", 2, dt.datetime(2024, 2, 1), "d", None),
+        ("b", 1, dt.datetime(2024, 1, 30), "d", Decimal("5")),
+    ])
+    rows = {r["order_id"]: r for r in weekly.current_orders_tables(versions).collect()}
+    a, b = rows["a"], rows["b"]
+    assert (a["version"], a["amount"], a["order_time"], a["ambiguous"]) == (3, None, None, True)
+    assert (a["first_time"], a["n_versions"]) == (dt.datetime(2024, 1, 8), 2)
+    assert (b["version"], b["amount"], b["ambiguous"], b["n_versions"]) == (2, None, False, 2)
+    assert (b["order_time"], b["first_time"]) == (dt.datetime(2024, 2, 1), dt.datetime(2024, 1, 30))
+
+
 def test_order_week_without_visit_adds_nothing(spark):
     typed = cleaning.typed_events(log(
         spark,
