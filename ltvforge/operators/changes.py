@@ -128,10 +128,10 @@ def order_deltas(orders: DataFrame, order: str = ARRIVAL) -> DataFrame:
     there is none.  Revisions that change nothing are dropped.
     """
     key = order_key(order)
-    # One shuffle by order: it both removes copies and groups each order's events.
-    orders = once(
-        orders.select("seq", "customer", "key", "week_id", "is_new", "amount", "ts").repartition("customer", "key")
-    )
+    # Copies are combined map-side by the distinct before any shuffle, so a
+    # much re-delivered event costs one row per task; the window then shuffles
+    # the distinct rows by order.
+    orders = once(orders.select("seq", "customer", "key", "week_id", "is_new", "amount", "ts"))
     w = Window.partitionBy("customer", "key").orderBy(key)
     prev = F.lag("amount").over(w)
     delta = F.when(F.col("is_new"), F.col("amount")).otherwise(

@@ -94,13 +94,14 @@ def customer_ltv_events(
 def _customer_ltv_single_pass(typed: DataFrame, order: str, lifetime_years: int) -> DataFrame:
     """Events-profile LTV with history kept, with one pass over the activity.
 
-    Copies of a re-delivered event share seq, customer and key, so one
-    shuffle by ``(customer, key, lane)`` both removes copies and brings each
-    order's events together for the revision ``lag``: the lane of an order
-    event is empty, so an order's events meet, while every other event is a
-    lane of its own (its seq) and needs no partner.  A page or customer key
-    that carries a large share of all visits is thus spread over the whole
-    cluster.  Every row then feeds one chain of hash aggregates: per customer
+    Copies of a re-delivered event are combined map-side by a distinct
+    before any shuffle, so a much re-delivered event costs one row per task.
+    The window then shuffles the distinct rows by ``(customer, key, lane)``
+    to bring each order's events together for the revision ``lag``: the lane
+    of an order event is empty, so an order's events meet, while every other
+    event is a lane of its own (its seq) and needs no partner.  A page or
+    customer key that carries a large share of all visits is thus spread over
+    the whole cluster.  Every row then feeds one chain of hash aggregates: per customer
     and week (visits, revenue, first CUSTOMER seq), then per customer (``S``,
     ``V``), combined partially before each shuffle.  The span is a global aggregate of its own (a scalar
     subquery), and in event-time order the first CUSTOMER event comes from a
@@ -110,7 +111,6 @@ def _customer_ltv_single_pass(typed: DataFrame, order: str, lifetime_years: int)
     rows = (
         typed.filter(F.col("type").isin("CUSTOMER", "SITE_VISIT", "ORDER"))
         .select("seq", "type", "customer", "key", "week_id", "is_new", "amount", "ts", lane)
-        .repartition("customer", "key", "lane")
         .distinct()
     )
     w = Window.partitionBy("customer", "key", "type", "lane").orderBy(changes.order_key(order))

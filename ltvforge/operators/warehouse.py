@@ -132,7 +132,8 @@ def derive_camera_models(images: DataFrame) -> DataFrame:
 def derive_order_versions(typed: DataFrame) -> DataFrame:
     """Every ORDER event as the next version of its order id (any verb)."""
     w = Window.partitionBy("key").orderBy("seq")
-    events = once(of_type(typed, "ORDER").select("seq", "key", "ts", "customer", "amount").repartition("key"))
+    # Copies collapse map-side in the distinct before the window shuffles by order.
+    events = once(of_type(typed, "ORDER").select("seq", "key", "ts", "customer", "amount"))
     return events.select(
         F.col("key").alias("order_id"),
         F.row_number().over(w).cast("int").alias("version"),
