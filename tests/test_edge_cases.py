@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ltvforge.functions.columns import monday_week, parse_amount, sunday_week, time_is_good
 from ltvforge.operators import changes, cleaning, events, ltv, weekly
+from ltvforge.operators.events import of_type as events_of
 from tests.events import customer, log, order, table, visit
 
 
@@ -274,3 +275,38 @@ def test_visit_tags_shapes(spark):
     rows = events.visit_tags(cleaning.typed_events(log(spark, *evs))).collect()
     got = sorted((r["seq"], r["pos"], r["tag_key"], r["tag_value"]) for r in rows)
     assert got == [(1, 0, "a", "x"), (1, 1, "b", "5"), (1, 1, "c", "true"), (2, 0, "solo", "y"), (5, 1, "d", "é")]
+
+
+@pytest.mark.parametrize("order_mode", [changes.ARRIVAL, changes.EVENT_TIME])
+def test_one_pass_ltv_equals_step_by_step_route(spark, order_mode):
+    # Made-up events: one visit and one revision delivered many times, a page
+    # shared by every customer, a revision that arrives before its new order
+    # in time, and activity of an unregistered id.
+    visit_copy = visit("a", "2024-01-09T10:00:00.000Z", page="hot", seq=3)
+    revision_copy = order("a", "o1", "2024-01-10T10:00:00.000Z", "12 USD", verb="UPDATE", seq=5)
+    rows = [
+        customer("a", "2024-01-01T08:00:00.000Z", seq=1),
+        customer("b", "2024-01-02T08:00:00.000Z", seq=2),
+        visit_copy,
+        order("a", "o1", "2024-01-09T11:00:00.000Z", "10 USD", seq=4),
+        revision_copy,
+        visit("b", "2024-01-16T10:00:00.000Z", page="hot", seq=6),
+        order("b", "o2", "2024-01-17T10:00:00.000Z", "4 USD", verb="UPDATE", seq=7),
+        order("b", "o2", "2024-01-16T09:00:00.000Z", "3 USD", seq=8),
+        visit("b", "2024-01-30T10:00:00.000Z", page="hot", seq=9),
+        visit("z", "2024-01-30T11:00:00.000Z", page="hot", seq=10),
+        customer("a", "2024-02-01T08:00:00.000Z", verb="UPDATE", seq=11),
+    ]
+    rows += [dict(visit_copy, batch="b-001")] * 20 + [dict(revision_copy, batch="b-002")] * 20
+    typed = cleaning.typed_events(log(spark, *rows))
+    one_pass = ltv.customer_ltv_events(typed, order=order_mode)
+    deltas = changes.order_deltas(events_of(typed, "ORDER"), order_mode)
+    weekly_rows = weekly.weekly_activity(events_of(typed, "SITE_VISIT"), deltas)
+    stepwise = ltv.ltv_from_weekly(
+        weekly_rows, changes.registered_customers(typed, order_mode), weekly.event_span_weeks(typed)
+    )
+    got = {r["customer_id"]: r["ltv"] for r in one_pass.collect()}
+    want = {r["customer_id"]: r["ltv"] for r in stepwise.collect()}
+    assert set(got) == {"a", "b"}
+    assert got == pytest.approx(want)
+    assert got["a"] > 0 and got["b"] > 0
