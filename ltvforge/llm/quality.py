@@ -25,13 +25,13 @@ def _votes(text: Column) -> dict[str, Column]:
     share = lambda pattern, whole: F.regexp_count(text, F.lit(pattern)) / whole
     bad = lambda seen: F.when(seen, -1).otherwise(0)
     either = lambda good, bad: F.when(good, 1).when(bad, -1).otherwise(0)
-    signs = share(r"[^\p{L}\p{N}\s]", size)
+    signs = share(r"[^\p{L}\p{N}\s.,;:?'\"()-]", size)
     short_words = share(r"(?<!\p{L})\p{L}{1,3}(?!\p{L})", words)
     # One sentence in 3 to 40 words is usual for prose.
     sentences = share(r"[.!?]+(?=\s|$)", words)
     return {
         "capitals": bad(share(r"\p{Lu}", size) > 0.3),
-        "signs": either(signs < 0.05, signs > 0.1),
+        "signs": either(signs < 0.02, signs > 0.08),
         "runs_of_signs": bad(share(r"[^\p{L}\p{N}\s]{2,}", words) > 0.2),
         "lone_signs": bad(share(r"(?<=\s)[^\p{L}\p{N}\s]+(?=\s)", words) > 0.15),
         "digits": bad(share(r"\p{N}", size) > 0.3),
