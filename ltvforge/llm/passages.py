@@ -196,18 +196,20 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) ->
         F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("bytes"),
         F.xxhash64("doc_id", "text").alias("doc"),
     ).withColumn("row", F.col("row").dropFields("text"))
-    long_texts = texts.filter(F.octet_length("bytes") >= SPAN).select("doc", "bytes")
     listed = common.stored(
-        long_texts.mapInArrow(_list_anchors, "core long, doc long, anchor long, first long, last long")
+        texts.filter(F.octet_length("bytes") >= SPAN).select("doc", "bytes").mapInArrow(_list_anchors, "core long, doc long, anchor long, first long, last long")
     )
     place = F.struct("doc", "anchor")
     repeated = listed.groupBy("core").agg(F.min(place).alias("one"), F.max(place).alias("other")).filter("one != other")
-    places = listed.join(repeated.select("core"), "core").groupBy("doc").agg(
+    # Stored, it meets the anchors in a join of its own, in which Spark can split a frequent core.
+    places = listed.join(common.stored(repeated.select("core")), "core").groupBy("doc").agg(
         F.collect_set(F.struct("core", "anchor", "first", "last")).alias("places")
     )
-    strings = long_texts.join(places, "doc").mapInArrow(_cut_strings, _STRINGS)
-    runs = common.stored(
-        strings.repartition("core").sortWithinPartitions("core", "doc", "anchor", "first").mapInArrow(_compare, "doc long, first long, last long")
+    # Both joins take the same columns of the texts, so that Spark shuffles these once.
+    strings = texts.join(places, "doc").mapInArrow(_cut_strings, _STRINGS)
+    runs = (
+        strings.repartition("core").sortWithinPartitions("core", "doc", "anchor", "first")
+        .mapInArrow(_compare, "doc long, first long, last long")
     ).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     joined = texts.join(runs, "doc", "left").select("row", "bytes", "runs")
     schema = f"row {joined.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
