@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,10 @@ _TOKENS = regex.compile(SPLIT.replace(r"\s", f"[{_SPACE}]").replace(f"[^[{_SPACE
 # SentencePiece pieces are text: byte b is written as the character 256 + b.
 _BYTE_CHARS = {b: 256 + b for b in range(256)}
 
-CACHED_PARTS = 400_000
+# A word and the signs behind it are tokens of their own, but for apostrophes.
+_WORD_AND_SIGNS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+
+CACHED_PARTS = 1_000_000
 CACHED_LENGTH = 60
 
 
@@ -86,25 +88,34 @@ class ByteBpe(dict):
         back = {v: k for k, v in _BYTE_CHARS.items()}
         pieces = [self.model.id_to_piece(i) for i in range(size)]
         self.ids = {piece: i for i, piece in enumerate(pieces)}
-        self.bytes = [piece.translate(back).encode("latin-1") for piece in pieces]
-
-    def __missing__(self, part: str) -> list[int]:
-        ids: list[int] = []
-        for token in _TOKENS.findall(part):
-            piece = _as_piece(token.encode())
-            whole = self.ids.get(piece)
-            ids += self.model.encode(piece) if whole is None else [whole]
+        self.tokens = pa.array([piece.translate(back).encode("latin-1") for piece in pieces], pa.binary())
+
+    def __missing__(self, part: str) -> bytes:
+        """The ids of a part as 32-bit numbers."""
+        if simple := _WORD_AND_SIGNS.fullmatch(part):
+            value = self[simple[1]] + self[simple[2]]
+        else:
+            ids: list[int] = []
+            for token in _TOKENS.findall(part):
+                piece = _as_piece(token.encode())
+                whole = self.ids.get(piece)
+                ids += self.model.encode(piece) if whole is None else [whole]
+            value = np.array(ids, np.int32).tobytes()
         if len(part) <= CACHED_LENGTH:
             if len(self) >= CACHED_PARTS:
                 self.clear()
-            self[part] = ids
-        return ids
+            self[part] = value
+        return value
 
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, _PARTS.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, _PARTS.findall(text))), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; tokens side by side in memory are the texts."""
+        tokens = self.tokens.take(ids.flatten())
+        ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+        offsets = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1)[ends]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), tokens.buffers()[2]])
 
 
 _loaded: dict[bytes, ByteBpe] = {}
@@ -135,8 +146,7 @@ def decoder(model: bytes):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = _bpe(model)
-        return pa.array([bpe.decode(x or []) for x in ids.to_pylist()], pa.binary())
+        return _bpe(model).decode(ids)
 
     return decode
 
