@@ -7,7 +7,6 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,9 @@ from tokenizers import Tokenizer
 from ltvforge.llm import common
 
 CAPACITY = 2048
-END_OF_DOCUMENT = 0
+END_OF_DOCUMENT = bytes(4)
 RANKED_TOGETHER = 50_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 60
 
 # Letters of simple case rules, then signs other than the apostrophe of contractions.
@@ -38,12 +37,13 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def __missing__(self, part: str) -> bytes:
+        """The ids of a part as 32-bit numbers."""
         simple = _WORD_AND_SIGNS.fullmatch(part)
         if simple and (simple[2] or part != part.lower()):
-            ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else ())
+            ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
         else:
-            ids = tuple(self.tokenizer.encode(part, add_special_tokens=False).ids)
+            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         if len(part) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -52,7 +52,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> np.ndarray:
         parts = text.replace("\n", " ").split(" ")
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, parts)), (END_OF_DOCUMENT,)), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, parts)) + END_OF_DOCUMENT, "<u4")
 
 
 _loaded: dict[str, WordIds] = {}
