@@ -13,10 +13,10 @@ from ltvforge.schemas import MONEY
 
 # An accepted event time: date, 'T', time with a 1- to 6-digit fraction, and a
 # zone written as Z, +HH:MM, -HH:MM, +HHMM or -HHMM.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})\z"
 
 # A plain decimal number with an optional sign and no thousands separators.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Characters stripped from both ends of an order amount, then white space.
 CURRENCY_CHARS = "USD"
@@ -95,6 +95,17 @@ def amount_is_good(total_amount: str | Column = "total_amount") -> Column:
     return F.coalesce(parse_amount(total_amount).isNotNull(), F.lit(False))
 
 
+def json_array(text: str | Column) -> Column:
+    """The elements of a text that is one JSON array, each as text; null for any other text.
+
+    An array around the text shows what follows the first value, which the
+    parser would pass over.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<array<string>>", strict)
+    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+
+
 def tag_objects(tags: str | Column = "tags") -> Column:
     """The object elements of a tags text, each as its compact JSON text.
 
@@ -104,10 +115,15 @@ def tag_objects(tags: str | Column = "tags") -> Column:
     """
     t = F.trim(_col(tags))
     wrapped = F.when(t.startswith("{"), F.concat(F.lit("["), t, F.lit("]"))).otherwise(t)
-    elements = F.from_json(wrapped, "array<string>")
+    elements = json_array(wrapped)
     return F.filter(elements, lambda e: F.ltrim(e).startswith("{"))
 
 
 def typed_tags(tags: str | Column = "tags") -> Column:
     """Tags as an array of string maps; non-string values keep their JSON text."""
-    return F.transform(tag_objects(tags), lambda e: F.from_json(e, "map<string,string>"))
+    return F.transform(tag_objects(tags), tag_map)
+
+
+def tag_map(element: Column) -> Column:
+    """Keys and values of a tag object; a JSON null is the text ``null``."""
+    return F.transform_values(F.from_json(element, "map<string,string>"), lambda _, v: F.coalesce(v, F.lit("null")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ltvforge.functions.columns import json_array, tag_map
 from ltvforge.functions.columns import sunday_week, tag_objects
 from ltvforge.operators.cleaning import once
 
@@ -81,12 +82,12 @@ def visit_tags(typed: DataFrame) -> DataFrame:
     wrapped = F.when(t.startswith("{"), F.concat(F.lit("["), t, F.lit("]"))).otherwise(t)
     elements = visits.select(
         "seq", "customer", "page_id",
-        F.posexplode(F.from_json(wrapped, "array<string>")).alias("pos", "element"),
+        F.posexplode(json_array(wrapped)).alias("pos", "element"),
     )
     objects = elements.filter(F.ltrim("element").startswith("{"))
     return objects.select(
         "seq", "customer", "page_id", F.col("pos").cast("int").alias("pos"),
-        F.explode(F.from_json("element", "map<string,string>")).alias("tag_key", "tag_value"),
+        F.explode(tag_map(F.col("element"))).alias("tag_key", "tag_value"),
     )
 
 

@@ -35,7 +35,6 @@ from ltvforge.schemas import MONEY
 
 WEEKS_PER_YEAR = 52
 LIFETIME_YEARS = 10
-FIXED_POINT = 10_000_000  # cents * 10^7 = units of 1e-9
 FIXED_POINT_SCALE = 1e9
 
 KEEP = "keep"
@@ -43,11 +42,13 @@ RESET = "reset"
 
 
 def _ratio(revenue_col: str, visits_col: str):
-    """One week's ``revenue / visits`` in billionths, as a bigint; null without visits."""
-    return F.when(
-        F.col(visits_col) > 0,
-        F.expr(f"(CAST({revenue_col} * 100 AS BIGINT) * {FIXED_POINT}) div {visits_col}"),
-    )
+    """One week's ``revenue / visits`` in whole billionths; null without visits.
+
+    A wide decimal holds it for any amount that the revenue columns can hold.
+    """
+    billionths = f"CAST({revenue_col} * 1000000000BD AS DECIMAL(28,0))"
+    whole = f"CAST(({billionths} - {billionths} % {visits_col}) / {visits_col} AS DECIMAL(28,0))"
+    return F.when(F.col(visits_col) > 0, F.expr(whole))
 
 
 def ltv_expr(s_fixed, v, w, lifetime_years: int = LIFETIME_YEARS):

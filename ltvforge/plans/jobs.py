@@ -146,6 +146,16 @@ def top_customers_ltv_events(
     return sinks.read_ranking(spark, path, "csv")
 
 
+def top_customers_ltv_events_reset(
+    spark: SparkSession, folder: str, x: int = DEFAULT_X_EVENTS
+) -> DataFrame:
+    """The ranking in which a new CUSTOMER event erases the customer's earlier activity, written as CSV."""
+    ranking = ltv.top_customers_events(ltv.customer_ltv_events(typed_log(spark, folder), history=ltv.RESET), x)
+    path = _out(spark, folder, "top_customers_events_reset")
+    sinks.write_ranking(ranking, path, "csv")
+    return sinks.read_ranking(spark, path, "csv")
+
+
 def top_customers_ltv_events_plan(spark: SparkSession, folder: str, x: int = DEFAULT_X_EVENTS) -> DataFrame:
     """The ranking of :func:`top_customers_ltv_events` as a lazy plan, without writing it."""
     return ltv.top_customers_events(ltv.customer_ltv_events(typed_log(spark, folder)), x)

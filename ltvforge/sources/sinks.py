@@ -28,6 +28,13 @@ def write_documents(docs: DataFrame, path: str) -> None:
     )
 
 
+# Keep outer spaces, quotes, line breaks and empty ids as they are; a null is written as \\N.
+RANKING_CSV = {
+    "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "escape": '"', "nullValue": "\\N", "multiLine": "true",
+}
+
+
 def write_ranking(ranking: DataFrame, path: str, fmt: str = "csv") -> None:
     """Writes a ranking ``(customer_id, ltv)`` in rank order as one CSV or JSON Lines file.
 
@@ -37,7 +44,7 @@ def write_ranking(ranking: DataFrame, path: str, fmt: str = "csv") -> None:
     out = ranking.orderBy("rank").select("customer_id", "ltv").coalesce(1)
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(**RANKING_CSV).csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     else:
@@ -50,7 +57,7 @@ def read_ranking(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
 
     schema = "customer_id string, ltv double"
     if fmt == "csv":
-        df = spark.read.schema(schema).option("header", "true").csv(path)
+        df = spark.read.schema(schema).options(**RANKING_CSV).csv(path)
     else:
         df = spark.read.schema(schema).json(path)
     # One small file: the scan preserves line order within it.
