@@ -14,6 +14,8 @@ from ltvforge.llm import common
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
+CODES_AT_ONCE = 1 << 18
+TEXTS_AT_ONCE = 100
 _SPACE = 32
 
 _letters: list[np.ndarray] = []
@@ -29,14 +31,28 @@ def letter_codes(text: str) -> np.ndarray:
     return codes[np.append(True, ~(space[1:] & space[:-1]))]
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    if len(parts) == 1:
+        return parts[0]
+    grams, places = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return grams, np.bincount(places, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
+
 def ngram_counts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of one to three characters, 21 bits for each, and their counts."""
-    two = codes[:-1] << np.uint64(21) | codes[1:]
-    three = two[:-1] << np.uint64(21) | codes[2:]
-    grams = np.concatenate([codes[codes != _SPACE], two, three])
-    grams.sort()
-    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    return grams[starts], np.diff(np.append(starts, len(grams)))
+
+    def count(start: int) -> tuple[np.ndarray, np.ndarray]:
+        own = codes[start : start + CODES_AT_ONCE + 2]
+        two = own[:-1] << np.uint64(21) | own[1:]
+        three = two[:-1] << np.uint64(21) | own[2:]
+        one = own[:CODES_AT_ONCE]
+        grams = np.concatenate([one[one != _SPACE], two[:CODES_AT_ONCE], three[:CODES_AT_ONCE]])
+        grams.sort()
+        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        return grams[starts], np.diff(np.append(starts, len(grams)))
+
+    # The last two codes start no n-gram of three.
+    return _merged([count(i) for i in range(0, max(1, len(codes) - 2), CODES_AT_ONCE)])
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
@@ -53,11 +69,9 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, n
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 texts.setdefault(lang, []).append(text)
             for lang, own in texts.items():
-                grams, counts = ngram_counts(letter_codes(" ".join(own)))
-                if lang in held:
-                    grams, places = np.unique(np.concatenate([held[lang][0], grams]), return_inverse=True)
-                    counts = np.bincount(places, np.concatenate([held[lang][1], counts])).astype(np.int64)
-                held[lang] = grams, counts
+                for i in range(0, len(own), TEXTS_AT_ONCE):
+                    counted = ngram_counts(letter_codes(" ".join(own[i : i + TEXTS_AT_ONCE])))
+                    held[lang] = _merged([held[lang], counted] if lang in held else [counted])
         for lang, (grams, counts) in held.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))],

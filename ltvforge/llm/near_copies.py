@@ -23,7 +23,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 LEAST_AGREEMENT = 0.6
 BLOCK_WORDS = 2_000_000
 ROWS_AT_ONCE = 1000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -117,6 +117,8 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(lengths, pa.int64()),
             pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BANDS, codes.astype(np.int64).ravel()),
         ], ["doc_id", "digest", "words", "bands"])
+    # The process goes on to other tasks, which need the memory.
+    _hashes.clear()
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from ltvforge.llm import common
 CAPACITY = 2048
 END_OF_DOCUMENT = bytes(4)
 RANKED_TOGETHER = 50_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 60
 
 # Letters of simple case rules, then signs other than the apostrophe of contractions.
@@ -70,16 +70,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         if tokenizer not in _loaded:
             _loaded.clear()
             _loaded[tokenizer] = WordIds(tokenizer)
+        words = _loaded[tokenizer]
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = _loaded[tokenizer].encode(text or "")
+                ids = words.encode(text or "")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start : start + capacity]
                     rows.append((doc, piece, start, len(own), zlib.crc32(own.tobytes())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names
             )
+        # The process goes on to other tasks, which need the memory.
+        words.clear()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
