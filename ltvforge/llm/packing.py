@@ -36,12 +36,19 @@ class WordIds(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # How the model sees each simple letter: its UTF-8 bytes written as characters.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {ord(c): split(c)[0][0] for c in map(chr, range(97, 256)) if _WORD_AND_SIGNS.fullmatch(c)}
 
     def __missing__(self, part: str) -> bytes:
         """The ids of a part as 32-bit numbers."""
         simple = _WORD_AND_SIGNS.fullmatch(part)
         if simple and (simple[2] or part != part.lower()):
             ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
+        elif simple:
+            # Normalising and splitting leave such a word as it is, so the model takes it at once.
+            pieces = self.tokenizer.model.tokenize(part if part.isascii() else part.translate(self.letters))
+            ids = np.array([piece.id for piece in pieces], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         if len(part) <= CACHED_LENGTH:
