@@ -162,13 +162,15 @@ def activity_since_reset(typed: DataFrame) -> DataFrame:
 
     A new CUSTOMER event erases earlier activity of that customer, so only
     visits, orders and images with a higher seq survive.  Activity of ids
-    without a CUSTOMER event is dropped.
+    without a CUSTOMER event is dropped.  The rows are then dealt by seq: left
+    by customer, they would keep all activity of a busy one in a single task.
     """
     activity = typed.filter(F.col("type").isin("SITE_VISIT", "ORDER", "IMAGE"))
     return (
         activity.join(last_profile_seq(typed), "customer")
         .filter(F.col("seq") > F.col("reset_seq"))
         .drop("reset_seq")
+        .repartition("seq")
     )
 
 

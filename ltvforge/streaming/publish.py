@@ -29,6 +29,8 @@ def _update_state(spark: SparkSession, batch: DataFrame, state_root: str) -> tup
         new_registry = new_registry.unionByName(store.read(spark, registry_path)).groupBy("customer_id").agg(
             F.min("first_seq").alias("first_seq")
         )
+    # Checked on its own, as a run may have stopped between the two writes.
+    if store.generations(spark, bounds_path):
         new_bounds = new_bounds.unionByName(store.read(spark, bounds_path))
     registry = store.replace(spark, registry_path, new_registry)
     bounds = store.replace(spark, bounds_path, weekly.merge_span_bounds(new_bounds))
@@ -75,10 +77,13 @@ def start_ltv_changes(
             before = store.read(spark, published_path).withColumnRenamed("ltv", "previous_ltv")
         else:
             before = spark.createDataFrame([], "customer_id string, previous_ltv double")
-        if store.committed(spark, changes_sink) and (
-            spark.read.parquet(changes_sink).filter(F.col("batch_id") == batch_id).limit(1).count()
-        ):
-            return  # this micro-batch was published before a restart
+        if store.committed(spark, changes_sink):
+            told = spark.read.parquet(changes_sink).filter(F.col("batch_id") == batch_id).select("customer_id", "ltv")
+            if told.limit(1).count():
+                # Published before a restart, which may have come before the next write.
+                rest = before.withColumnRenamed("previous_ltv", "ltv").join(told, "customer_id", "left_anti")
+                store.replace(spark, published_path, rest.unionByName(told))
+                return
         changed = now.join(before, "customer_id", "left").filter(
             ~F.col("ltv").eqNullSafe(F.col("previous_ltv"))
         )
