@@ -17,28 +17,42 @@ FEATURES = 1 << 14
 ROUNDS = 200
 
 
-def _votes(text: Column) -> dict[str, Column]:
-    """Each labeller's vote: 1 for good, -1 for bad, 0 where it can't tell."""
+def _measures(text: Column) -> dict[str, Column]:
+    """What the labellers look at, as a projection of its own, so that each pattern runs once over a text."""
     tokens = F.split(F.trim(text), r"\s+")
-    size = F.greatest(F.length(F.regexp_replace(text, r"\s+", "")), F.lit(1))
-    words = F.greatest(F.size(tokens), F.lit(1))
-    share = lambda pattern, whole: F.regexp_count(text, F.lit(pattern)) / whole
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    return {
+        "size": F.greatest(F.length(F.regexp_replace(text, r"\s+", "")), F.lit(1)),
+        "words": F.greatest(F.size(tokens), F.lit(1)),
+        "different_words": F.size(F.array_distinct(tokens)),
+        "capitals": count(r"\p{Lu}"),
+        "digits": count(r"\p{N}"),
+        "signs": count(r"[^\p{L}\p{N}\s.,;:?'\"()-]"),
+        "runs_of_signs": count(r"[^\p{L}\p{N}\s]{2,}"),
+        "lone_signs": count(r"(?<=\s)[^\p{L}\p{N}\s]++(?=\s)"),
+        "word_repeats": count(r"(?<!\S)(\S++)(?=\s\1(?!\S))"),
+        "short_words": count(r"(?<!\p{L})\p{L}{1,3}+(?!\p{L})"),
+        "sentences": count(r"[.!?]++(?=\s|$)"),
+    }
+
+
+def _votes() -> dict[str, Column]:
+    """Each labeller's vote by the measures: 1 for good, -1 for bad, 0 where it can't tell."""
+    words = F.col("words")
+    share = lambda measure, whole="words": F.col(measure) / F.col(whole)
     bad = lambda seen: F.when(seen, -1).otherwise(0)
     either = lambda good, bad: F.when(good, 1).when(bad, -1).otherwise(0)
-    signs = share(r"[^\p{L}\p{N}\s.,;:?'\"()-]", size)
-    short_words = share(r"(?<!\p{L})\p{L}{1,3}(?!\p{L})", words)
-    # One sentence in 3 to 40 words is usual for prose.
-    sentences = share(r"[.!?]+(?=\s|$)", words)
     return {
-        "capitals": bad(share(r"\p{Lu}", size) > 0.3),
-        "signs": either(signs < 0.02, signs > 0.08),
-        "runs_of_signs": bad(share(r"[^\p{L}\p{N}\s]{2,}", words) > 0.2),
-        "lone_signs": bad(share(r"(?<=\s)[^\p{L}\p{N}\s]+(?=\s)", words) > 0.15),
-        "digits": bad(share(r"\p{N}", size) > 0.3),
-        "word_repeats": bad(share(r"(?<!\S)(\S+)(?=\s\1(?!\S))", words) > 0.15),
-        "few_words": bad((words >= 20) & (F.size(F.array_distinct(tokens)) < 0.25 * words)),
-        "short_words": either(short_words > 0.25, (words >= 20) & (short_words < 0.1)),
-        "sentences": either(sentences.between(1 / 40, 1 / 3), words >= 40),
+        "capitals": bad(share("capitals", "size") > 0.3),
+        "signs": either(share("signs", "size") < 0.02, share("signs", "size") > 0.08),
+        "runs_of_signs": bad(share("runs_of_signs") > 0.2),
+        "lone_signs": bad(share("lone_signs") > 0.15),
+        "digits": bad(share("digits", "size") > 0.3),
+        "word_repeats": bad(share("word_repeats") > 0.15),
+        "few_words": bad((words >= 20) & (F.col("different_words") < 0.25 * words)),
+        "short_words": either(share("short_words") > 0.25, (words >= 20) & (share("short_words") < 0.1)),
+        # One sentence in 3 to 40 words is usual for prose.
+        "sentences": either(share("sentences").between(1 / 40, 1 / 3), words >= 40),
     }
 
 
@@ -85,9 +99,9 @@ def score_quality(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     blank = F.coalesce(F.trim(F.regexp_replace("text", r"\s+", " ")) == "", F.lit(True))
-    votes = _votes(F.col("text"))
+    measures = [column.alias(name) for name, column in _measures(F.col("text")).items()]
     voted = common.stored(
-        texts.filter(~blank).select("doc_id", F.array(*votes.values()).alias("votes"))
+        texts.filter(~blank).select("doc_id", *measures).select("doc_id", F.array(*_votes().values()).alias("votes"))
     )
     # At most three to the power of the number of labellers.
     patterns = voted.groupBy("votes").count().collect()
