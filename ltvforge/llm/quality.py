@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +20,106 @@ TRAINING_ROWS = 20_000
 FEATURES = 1 << 14
 ROUNDS = 200
 
+CACHED_WORDS = 300_000
+CACHED_CHARACTERS = 16 << 20
 
-def _measures(text: Column) -> dict[str, Column]:
-    """What the labellers look at, as a projection of its own, so that each pattern runs once over a text."""
-    tokens = F.split(F.trim(text), r"\s+")
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
-    return {
-        "size": F.greatest(F.length(F.regexp_replace(text, r"\s+", "")), F.lit(1)),
-        "words": F.greatest(F.size(tokens), F.lit(1)),
-        "different_words": F.size(F.array_distinct(tokens)),
-        "capitals": count(r"\p{Lu}"),
-        "digits": count(r"\p{N}"),
-        "signs": count(r"[^\p{L}\p{N}\s.,;:?'\"()-]"),
-        "runs_of_signs": count(r"[^\p{L}\p{N}\s]{2,}"),
-        "lone_signs": count(r"(?<=\s)[^\p{L}\p{N}\s]++(?=\s)"),
-        "word_repeats": count(r"(?<!\S)(\S++)(?=\s\1(?!\S))"),
-        "short_words": count(r"(?<!\p{L})\p{L}{1,3}+(?!\p{L})"),
-        "sentences": count(r"[.!?]++(?=\s|$)"),
-    }
+# Measures that add up over the words of a text, then those of the text as a whole.
+_OF_WORDS = ["size", "capitals", "digits", "signs", "runs_of_signs", "lone_signs", "short_words", "sentences"]
+_MEASURES = [*_OF_WORDS, "words", "different_words", "word_repeats"]
+
+_SIGNS = re.compile(r"[^Aax0.,;:?'\"()-]")
+_RUNS_OF_SIGNS = re.compile(r"[^Aax0]{2,}")
+_SHORT_WORDS = re.compile(r"(?<![Aax])[Aax]{1,3}(?![Aax])")
+_SAME_KIND = re.compile(r"([Aa0])\1+")
+
+
+class Kinds(dict):
+    """The kind of each character, for ``str.translate``: A, a and x for letters, 0 for numbers, signs as they are."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        kind = self[code] = "A" if c.isupper() else "a" if c.islower() else "x" if c.isalpha() else "0" if c.isnumeric() else c
+        return kind
+
+
+class Patterns(dict):
+    """Numbers the patterns of words; ``table`` has a row for each: its measures, then its hashed shape."""
+
+    def __init__(self):
+        super().__init__()
+        self.table = np.zeros((1024, len(_OF_WORDS) + 1), np.int32)
+
+    def __missing__(self, pattern: str) -> int:
+        number = self[pattern] = len(self)
+        if number == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[number] = (
+            len(pattern), pattern.count("A"), pattern.count("0"), len(_SIGNS.findall(pattern)),
+            len(_RUNS_OF_SIGNS.findall(pattern)), not set(pattern) & set("Aax0"),
+            len(_SHORT_WORDS.findall(pattern)), pattern[-1] in ".!?",
+            zlib.crc32(f"shape {_SAME_KIND.sub(r'\1', pattern)[:20]}".encode()) % FEATURES,
+        )
+        return number
+
+
+class Words(dict):
+    """For each word seen, the number of its pattern and, in the lower 32 bits, the hash of its lower case."""
+
+    def __init__(self):
+        super().__init__()
+        self.kinds, self.patterns, self.characters = Kinds(), Patterns(), 0
+
+    def __missing__(self, word: str) -> int:
+        self.characters += len(word)
+        value = self[word] = self.patterns[word.translate(self.kinds)] << 32 | zlib.crc32(word.lower().encode())
+        return value
+
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the words of a text, in order, and the rows of their patterns."""
+        if len(self) > CACHED_WORDS or self.characters > CACHED_CHARACTERS:
+            self.clear()
+            self.patterns.clear()
+            self.characters = 0
+        values = np.fromiter(map(self.__getitem__, (text or "").split()), np.int64)
+        return values, self.patterns.table[values >> 32]
+
+
+_words = Words()
+
+
+def _measure(texts: pa.Array) -> pa.Array:
+    """What the labellers look at; all measures of a text without words are 0."""
+    found = []
+    for text in texts:
+        words, rows = _words.read(text.as_py())
+        sums = rows[:, : len(_OF_WORDS)].sum(0, np.int64)
+        found.append([*sums, len(words), len(np.unique(words)), np.count_nonzero(words[1:] == words[:-1])])
+    columns = np.array(found, np.int64).reshape(-1, len(_MEASURES)).T
+    return pa.StructArray.from_arrays([pa.array(column) for column in columns], _MEASURES)
+
+
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashed features of each text: every word, and the shape of every word."""
+    for text in texts:
+        words, rows = _words.read(text.as_py())
+        yield np.concatenate([words % FEATURES, rows[:, -1]])
+
+
+def _vector(text):
+    """The share of each hashed feature in a text."""
+    features, counts = np.unique(next(_features(pa.array([text]))), return_counts=True)
+    return Vectors.sparse(FEATURES, features, counts / max(1, counts.sum()))
+
+
+def _scorer(weights: np.ndarray, intercept: float):
+    """A column function from text to the probability that it is good; 0 for a text without words."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        odds = [intercept + weights[f].mean() if len(f) else -np.inf for f in _features(texts)]
+        return pa.array(1 / (1 + np.exp(-np.array(odds, float))))
+
+    return score
 
 
 def _votes() -> dict[str, Column]:
@@ -74,18 +160,6 @@ def labeller_accuracies(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     return rates, posterior
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    """Hashed words and word shapes (case, digits and signs), as shares of the text."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Lu}+", "A"), r"\p{Ll}+", "a"), r"\p{N}+", "0")
-    tokens = F.concat(
-        F.transform(F.split(shape, r"\s+"), lambda t: F.concat(F.lit("shape "), F.substring(t, 1, 20))),
-        F.split(F.lower(text), r"\s+"),
-    )
-    hashed = HashingTF(numFeatures=FEATURES, inputCol="tokens", outputCol="raw").transform(docs.withColumn("tokens", tokens))
-    return Normalizer(p=1.0, inputCol="raw", outputCol="features").transform(hashed).drop("tokens", "raw")
-
-
 def score_quality(docs: DataFrame) -> DataFrame:
     """``doc_id, score, keep`` of each row of ``docs`` (``doc_id, text``).
 
@@ -98,13 +172,14 @@ def score_quality(docs: DataFrame) -> DataFrame:
     score 0.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    blank = F.coalesce(F.trim(F.regexp_replace("text", r"\s+", " ")) == "", F.lit(True))
-    measures = [column.alias(name) for name, column in _measures(F.col("text")).items()]
-    voted = common.stored(
-        texts.filter(~blank).select("doc_id", *measures).select("doc_id", F.array(*_votes().values()).alias("votes"))
-    )
+    measure = F.arrow_udf(_measure, f"struct<{', '.join(f'{name}: long' for name in _MEASURES)}>")
+
+    def voted(df: DataFrame) -> DataFrame:
+        measured = df.withColumn("measures", measure("text")).select("text", "measures.*").filter("words > 0")
+        return measured.select("text", F.array(*_votes().values()).alias("votes"))
+
     # At most three to the power of the number of labellers.
-    patterns = voted.groupBy("votes").count().collect()
+    patterns = voted(texts).groupBy("votes").count().collect()
     if not patterns:
         return texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("keep"))
     counts = np.array([r["count"] for r in patterns], float)
@@ -113,19 +188,15 @@ def score_quality(docs: DataFrame) -> DataFrame:
         [(r["votes"], float(g)) for r, g in zip(patterns, good)], "votes array<int>, good double"
     )
     share = min(1.0, TRAINING_ROWS / counts.sum())
-    sampled = lambda df: df.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    marked = sampled(texts).join(sampled(voted).join(F.broadcast(labels), "votes").select("doc_id", "good"), "doc_id")
-    training = common.stored(_features(marked).select(
-        "features", F.explode(F.array(
-            F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
-            F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")),
-        )).alias("x"),
-    ).select("features", "x.*"))
+    sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    marked = voted(sample).join(F.broadcast(labels), "votes")
+    training = common.stored(marked.select(F.udf(_vector, VectorUDT())("text").alias("features"), F.explode(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight")),
+    )).alias("x")).select("features", "x.*"))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(training)
-    scored = model.transform(_features(texts)).withColumn(
-        "score", F.when(blank, 0.0).otherwise(vector_to_array("probability")[1])
-    )
-    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"))
+    score = _scorer(model.coefficients.toArray(), model.intercept)
+    return texts.select("doc_id", score("text").alias("score")).withColumn("keep", F.col("score") >= 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
