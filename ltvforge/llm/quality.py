@@ -173,6 +173,8 @@ def score_quality(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     measure = F.arrow_udf(_measure, f"struct<{', '.join(f'{name}: long' for name in _MEASURES)}>")
+    # Otherwise the filter on its result is moved below it, and every text is measured twice.
+    measure = measure.asNondeterministic()
 
     def voted(df: DataFrame) -> DataFrame:
         measured = df.withColumn("measures", measure("text")).select("text", "measures.*").filter("words > 0")
