@@ -12,6 +12,9 @@ from ltvforge.llm import common, language, lines, near_copies, packing, passages
 
 # Texts in a language without a profile are further out of place than any text of known ones.
 LEAST_LANGUAGE_SCORE = 0.2
+# Passages of over 50 words go; with spaces between them, so many words have this many bytes at least.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -43,8 +46,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out passages of 400 bytes that occur twice; drops documents of which nothing is left."""
-    cleaned = passages.remove_repeated_passages(docs, whole_characters=True)
+    """Takes out passages of over 50 words, or of 400 bytes, that occur twice; drops documents of which nothing is left."""
+    cleaned = passages.remove_repeated_passages(docs, PASSAGE_BYTES, PASSAGE_WORDS, whole_characters=True)
     text = F.col("kept").cast("string").alias("text")
     left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     return _with_text(cleaned.select("row.*", text, "n_removed").filter(left), docs.columns)

@@ -1,9 +1,9 @@
 """Removal of repeated byte strings by a column-wise suffix order of many documents.
 
-A string of ``SPAN`` bytes that occurs twice has the same anchor in both
-places: the 8-byte gram of least hash among its first ``REACH`` ones.  So only
-strings around anchors whose following ``CORE`` bytes occur twice need to be
-compared, and equal cores bring all places of a string into one task.  There
+A string of ``span`` bytes that occurs twice has the same anchor in both
+places: the 8-byte gram of least hash among its first ``reach`` ones.  So only
+strings around anchors whose following ``span - reach + 1`` bytes, the core,
+occur twice need to be compared, and equal cores bring all places of a string into one task.  There
 the strings are inserted column by column, from the right: each round puts one
 more byte in front of every string, and updates the Burrows-Wheeler order of
 the collection and the common prefixes of neighbours in that order.
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from ltvforge.llm import common
 
 SPAN = 400
-REACH = 256
-CORE = SPAN - REACH + 1
 GRAM = 8
 BYTES_AT_ONCE = 1 << 18
 STRINGS_AT_ONCE = 30_000
@@ -32,18 +30,23 @@ STRINGS_AT_ONCE = 30_000
 NO_BYTE = 0xFF
 
 
-def anchors(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """``(anchor, first, last)``: the strings of ``SPAN`` bytes that start at ``first`` to ``last`` have this anchor."""
-    starts = len(text) - SPAN + 1
+def reach_of(span: int) -> int:
+    """How many grams of a string of ``span`` bytes may be its anchor: a power of two, at most two thirds of ``span``."""
+    return 1 << (span * 2 // 3).bit_length() - 1
+
+
+def anchors(text: bytes, span: int = SPAN) -> Iterator[tuple[int, int, int]]:
+    """``(anchor, first, last)``: the strings of ``span`` bytes that start at ``first`` to ``last`` have this anchor."""
+    starts, reach = len(text) - span + 1, reach_of(span)
     for begin in range(0, starts, BYTES_AT_ONCE):
         count = min(BYTES_AT_ONCE, starts - begin)
-        data = np.frombuffer(text, np.uint8, count + REACH - 1 + GRAM - 1, begin)
+        data = np.frombuffer(text, np.uint8, count + reach - 1 + GRAM - 1, begin)
         grams = np.lib.stride_tricks.sliding_window_view(data, GRAM).copy().view("<u8").ravel()
         grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)
         # The place in the lower half lets the least value name its first place.
         least = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
         width = 1
-        while width < REACH:
+        while width < reach:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
         places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -52,41 +55,51 @@ def anchors(text: bytes) -> Iterator[tuple[int, int, int]]:
         yield from zip((places[firsts] + begin).tolist(), (firsts + begin).tolist(), (lasts + begin).tolist())
 
 
-def _list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owners, cores, places = [], [], []
-        for doc, text in zip(batch["doc"].to_pylist(), batch["bytes"].to_pylist()):
-            own = list(anchors(text))
-            owners += [doc] * len(own)
-            cores += [xxhash.xxh3_64_intdigest(text[a : a + CORE]) for a, _, _ in own]
-            places += own
-        places = np.array(places, np.int64).reshape(-1, 3)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.array(cores, np.uint64).view(np.int64)), pa.array(owners, pa.int64()), *map(pa.array, places.T),
-        ], ["core", "doc", "anchor", "first", "last"])
+def _anchor_lister(span: int):
+    core = span - reach_of(span) + 1
+
+    def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, cores, places = [], [], []
+            for doc, text in zip(batch["doc"].to_pylist(), batch["bytes"].to_pylist()):
+                own = list(anchors(text, span))
+                owners += [doc] * len(own)
+                cores += [xxhash.xxh3_64_intdigest(text[a : a + core]) for a, _, _ in own]
+                places += own
+            places = np.array(places, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.array(cores, np.uint64).view(np.int64)), pa.array(owners, pa.int64()), *map(pa.array, places.T),
+            ], ["core", "doc", "anchor", "first", "last"])
+
+    return list_anchors
 
 
 _STRINGS = "core long, doc long, anchor long, first long, last long, before binary, behind binary"
 
 
-def _cut_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around the anchors of each document that its strings hold."""
-    for batch in batches:
-        for doc, text, places in zip(*(batch[c].to_pylist() for c in ("doc", "bytes", "places"))):
-            for i in range(0, len(places), 10_000):
-                rows = [
-                    (p["core"], doc, p["anchor"], p["first"], p["last"], text[p["first"] : p["anchor"]],
-                     text[p["anchor"] + CORE : p["last"] + SPAN])
-                    for p in places[i : i + 10_000]
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*rows)], [f.split()[0] for f in _STRINGS.split(", ")]
-                )
+def _string_cutter(span: int):
+    core = span - reach_of(span) + 1
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes around the anchors of each document that its strings hold."""
+        for batch in batches:
+            for doc, text, places in zip(*(batch[c].to_pylist() for c in ("doc", "bytes", "places"))):
+                for i in range(0, len(places), 10_000):
+                    rows = [
+                        (p["core"], doc, p["anchor"], p["first"], p["last"], text[p["first"] : p["anchor"]],
+                         text[p["anchor"] + core : p["last"] + span])
+                        for p in places[i : i + 10_000]
+                    ]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in zip(*rows)], [f.split()[0] for f in _STRINGS.split(", ")]
+                    )
+
+    return cut
 
 
-def _columns(texts: pa.ChunkedArray, reverse: bool) -> np.ndarray:
+def _columns(texts: pa.ChunkedArray, reach: int, reverse: bool) -> np.ndarray:
     """Row ``i`` has byte ``i`` of every text, counted from the anchor."""
-    out = np.full((REACH - 1, len(texts)), NO_BYTE, np.uint8)
+    out = np.full((reach - 1, len(texts)), NO_BYTE, np.uint8)
     for i, text in enumerate(texts.to_pylist()):
         own = np.frombuffer(text, np.uint8)
         out[: len(own), i] = own[::-1] if reverse else own
@@ -115,61 +128,85 @@ def _insert(order: np.ndarray, common_bytes: np.ndarray, symbols: np.ndarray, si
     return order[moved], shared
 
 
-def repeated_strings(cores: np.ndarray, before: np.ndarray, behind: np.ndarray) -> np.ndarray:
+def repeated_strings(cores: np.ndarray, before: np.ndarray, behind: np.ndarray, span: int = SPAN) -> np.ndarray:
     """For each distance from the start to the anchor (rows) and string (columns): does it occur elsewhere?"""
+    reach = reach_of(span)
     order, shared = np.arange(len(cores)), np.zeros(len(cores), np.int32)
     for column in behind[::-1]:
         order, shared = _insert(order, shared, column, 1)
-    order, shared = _insert(order, shared, cores, CORE)
-    found = np.zeros((REACH, len(cores)), bool)
-    for distance in range(REACH):
+    order, shared = _insert(order, shared, cores, span - reach + 1)
+    found = np.zeros((reach, len(cores)), bool)
+    for distance in range(reach):
         if distance:
             order, shared = _insert(order, shared, before[distance - 1], 1)
-        same = np.flatnonzero(shared >= SPAN)
+        same = np.flatnonzero(shared >= span)
         found[distance, order[same]] = True
         found[distance, order[same - 1]] = True
     return found
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of starts of repeated strings: ``doc, first, last``."""
-    for table in common.whole_groups(batches, "core", STRINGS_AT_ONCE):
-        # Equal rows of the input give equal strings, which are one place.
-        places = common.group_bounds(*(table[c].to_numpy() for c in ("core", "doc", "anchor", "first")))
-        table = table.take([start for start, _ in places])
-        first = table["first"].to_numpy()
-        found = repeated_strings(
-            table["core"].to_numpy(), _columns(table["before"], True), _columns(table["behind"], False)
-        )
-        anchor, last = (table[c].to_numpy() for c in ("anchor", "last"))
-        distance = np.arange(REACH)[:, None]
-        found &= (distance >= anchor - last) & (distance <= anchor - first)
-        # Larger distances start earlier; a run ends where the next row has none.
-        edges = np.diff(np.pad(found, ((1, 1), (0, 0))).astype(np.int8), axis=0).T
-        owner, near = np.nonzero(edges == 1)
-        _, far = np.nonzero(edges == -1)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(table["doc"].to_numpy()[owner]), pa.array(anchor[owner] - far + 1), pa.array(anchor[owner] - near),
-        ], ["doc", "first", "last"])
-
-
-def _remover(whole_characters: bool):
+def _comparer(span: int):
+    reach = reach_of(span)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of starts of repeated strings: ``doc, first, last``."""
+        for table in common.whole_groups(batches, "core", STRINGS_AT_ONCE):
+            # Equal rows of the input give equal strings, which are one place.
+            places = common.group_bounds(*(table[c].to_numpy() for c in ("core", "doc", "anchor", "first")))
+            table = table.take([start for start, _ in places])
+            first = table["first"].to_numpy()
+            found = repeated_strings(
+                table["core"].to_numpy(), _columns(table["before"], reach, True), _columns(table["behind"], reach, False), span
+            )
+            anchor, last = (table[c].to_numpy() for c in ("anchor", "last"))
+            distance = np.arange(reach)[:, None]
+            found &= (distance >= anchor - last) & (distance <= anchor - first)
+            # Larger distances start earlier; a run ends where the next row has none.
+            edges = np.diff(np.pad(found, ((1, 1), (0, 0))).astype(np.int8), axis=0).T
+            owner, near = np.nonzero(edges == 1)
+            _, far = np.nonzero(edges == -1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(table["doc"].to_numpy()[owner]), pa.array(anchor[owner] - far + 1), pa.array(anchor[owner] - near),
+            ], ["doc", "first", "last"])
+
+    return compare
+
+
+def _whole_words(text: bytes, first: int, end: int) -> int:
+    """How many words lie in ``text[first:end]`` from their first to their last byte."""
+    parted = sum(0 < i < len(text) and not text[i - 1 : i].isspace() and not text[i : i + 1].isspace() for i in (first, end))
+    return len(text[first:end].split()) - parted
+
+
+def _remover(span: int, least_words: int, whole_characters: bool):
     def whole(part: bytes) -> bytes:
         return part.decode("utf-8", "ignore").encode() if whole_characters else part
 
+    def passages(text: bytes, runs: list[dict]) -> Iterator[tuple[int, int]]:
+        """First and end of what is long enough of each run of consecutive starts."""
+        joined: list[list[int]] = []
+        for first, last in sorted((r["first"], r["last"]) for r in runs):
+            if joined and first <= joined[-1][1] + 1:
+                joined[-1][1] = max(joined[-1][1], last)
+            else:
+                joined.append([first, last])
+        for first, last in joined:
+            if last + span - first >= SPAN or _whole_words(text, first, last + span) >= least_words:
+                yield first, last + span
+
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cuts the union of the repeated strings out of each text."""
+        """Cuts the union of the repeated passages out of each text."""
         for batch in batches:
             kept, sizes, removed, spans = [], [], [], []
             for text, runs in zip(batch["bytes"].to_pylist(), batch["runs"].to_pylist()):
                 parts, end, count, left = [], 0, 0, len(text)
-                for first, last in sorted((r["first"], r["last"]) for r in runs or []):
+                for first, stop in passages(text, runs or []):
                     if first > end or not count:
                         parts.append(whole(text[end:first]))
                         count += 1
                         end = first
-                    left -= max(0, last + SPAN - end)
-                    end = max(end, last + SPAN)
+                    left -= max(0, stop - end)
+                    end = max(end, stop)
                 kept.append(b"".join([*parts, whole(text[end:])]) if count else text)
                 sizes.append(len(text))
                 removed.append(len(text) - left)
@@ -181,11 +218,15 @@ def _remover(whole_characters: bool):
     return remove
 
 
-def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, span: int = SPAN, least_words: int = 0, whole_characters: bool = False
+) -> DataFrame:
     """``docs`` (``doc_id, text``) without passages that occur twice.
 
-    Removes each byte that a 400-byte string covers which also starts anywhere
-    else in the collection, in the same document too.  Returns ``row`` (the
+    Removes each byte that a string of ``span`` bytes covers which also starts
+    anywhere else in the collection, in the same document too.  Of passages
+    shorter than 400 bytes, only those of ``least_words`` whole words go; longer
+    ones go in any case, as some scripts put no spaces between words.  Returns ``row`` (the
     columns given), ``kept`` (the rest of the UTF-8 text as bytes), ``n_bytes``
     and ``n_removed`` (of the text) and ``n_spans`` (runs removed).  A cut may
     part a character; ``whole_characters`` leaves out what is left of one.
@@ -197,7 +238,7 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) ->
         F.xxhash64("doc_id", "text").alias("doc"),
     ).withColumn("row", F.col("row").dropFields("text"))
     listed = common.stored(
-        texts.filter(F.octet_length("bytes") >= SPAN).select("doc", "bytes").mapInArrow(_list_anchors, "core long, doc long, anchor long, first long, last long")
+        texts.filter(F.octet_length("bytes") >= span).select("doc", "bytes").mapInArrow(_anchor_lister(span), "core long, doc long, anchor long, first long, last long")
     )
     place = F.struct("doc", "anchor")
     repeated = listed.groupBy("core").agg(F.min(place).alias("one"), F.max(place).alias("other")).filter("one != other")
@@ -206,14 +247,14 @@ def remove_repeated_passages(docs: DataFrame, whole_characters: bool = False) ->
         F.collect_set(F.struct("core", "anchor", "first", "last")).alias("places")
     )
     # Both joins take the same columns of the texts, so that Spark shuffles these once.
-    strings = texts.join(places, "doc").mapInArrow(_cut_strings, _STRINGS)
+    strings = texts.join(places, "doc").mapInArrow(_string_cutter(span), _STRINGS)
     runs = (
         strings.repartition("core").sortWithinPartitions("core", "doc", "anchor", "first")
-        .mapInArrow(_compare, "doc long, first long, last long")
+        .mapInArrow(_comparer(span), "doc long, first long, last long")
     ).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     joined = texts.join(runs, "doc", "left").select("row", "bytes", "runs")
     schema = f"row {joined.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
-    return joined.mapInArrow(_remover(whole_characters), schema)
+    return joined.mapInArrow(_remover(span, least_words, whole_characters), schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,20 @@ def test_repeated_passages_match_brute_force(spark):
         assert (found[doc].n_bytes, found[doc].n_removed) == (len(data), covered.sum())
 
 
+def test_pipeline_removes_repeated_passages_of_over_50_words(spark):
+    # Made-up words: 51 and 50 shared ones of five letters, and 51 shared ones of one letter.
+    def shared(seed: int, count: int, size: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("fghijk", k=size)) for _ in range(count))
+
+    parts = [shared(20, 51, 5), shared(21, 50, 5), shared(22, 51, 1)]
+    rows = [(2 * i + k, f"{words(30 + 2 * i + k, 40)} {'xy'[k]} {part} {'zw'[k]} {words(50 + 2 * i + k, 40)}") for i, part in enumerate(parts) for k in (0, 1)]
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, spark.createDataFrame(rows, DOCS), "").collect()}
+    for doc, text in rows:
+        part = parts[doc // 2]
+        assert found[doc] == (text if doc // 2 == 1 else text.replace(f" {part} ", ""))
+
+
 @pytest.mark.parametrize("block", ["128m", "700b"])
 def test_archives_read_back_past_marks_in_payloads(spark, scratch, block):
     mark = "x" * 1200 + "\r\n\r\nWARC/1.1\r\nWARC-Record-ID: <urn:x-page:99>\r\nContent-Length: 1\r\n\r\nh\r\n\r\nWARC/1.1\r\nend"
