@@ -3,7 +3,10 @@
 A string of ``span`` bytes that occurs twice has the same anchor in both
 places: the 8-byte gram of least hash among its first ``reach`` ones.  So only
 strings around anchors whose following ``span - reach + 1`` bytes, the core,
-occur twice need to be compared, and equal cores bring all places of a string into one task.  There
+more byte in front of every string, and updates the Burrows-Wheeler order of
+the collection and the common prefixes of neighbours in that order.  Strings
+around a core too frequent for one task are counted by longer and longer shared
+parts instead.
 the strings are inserted column by column, from the right: each round puts one
 more byte in front of every string, and updates the Burrows-Wheeler order of
 the collection and the common prefixes of neighbours in that order.
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ SPAN = 400
 GRAM = 8
 BYTES_AT_ONCE = 1 << 18
 STRINGS_AT_ONCE = 30_000
+# Cores of more strings than this aren't compared in one task.
+MOST_STRINGS = 30_000
 # A byte that UTF-8 never holds stands for bytes that a string doesn't have.
 NO_BYTE = 0xFF
 
@@ -172,6 +178,48 @@ def _comparer(span: int):
     return compare
 
 
+def _runs_of_frequent_cores(strings: DataFrame, span: int) -> DataFrame:
+    """Runs of starts of repeated strings, ``doc, first, last``, in which no task holds all strings of a core.
+
+    Each round parts the distances from start to anchor into smaller ranges.
+    What all starts of a range cover is hashed into its ``key``, and the bytes
+    that only some cover stay with it.  Places that are equal in these bytes too
+    repeat at every start of the range, and one of them stands for all from then
+    on.  Only keys of different bytes go on, until a range is a single start.
+    """
+    size = width = reach_of(span)
+    ranges = strings.selectExpr(
+        "core as key", "0 as low", "doc", "anchor", "int(anchor - last) as near", "int(anchor - first) as far", "before", "behind"
+    )
+    found = []
+    while True:
+        parts = (
+            ranges.withColumn("at", F.explode(F.sequence("low", F.col("low") + (size - width), F.lit(width))))
+            .withColumn("from", F.greatest("near", "at")).withColumn("to", F.least("far", F.col("at") + (width - 1)))
+            .filter("from <= to").withColumn("shared", F.col("low") + size - F.col("at") - width)
+            .selectExpr(
+                "xxhash64(key, at, substring(before, far - at + 1, at - low), substring(behind, 1, shared)) as key",
+                "at as low", "doc", "anchor", "from as near", "to as far",
+                "substring(before, far - to + 1, to - at) as before",
+                f"substring(behind, shared + 1, at + {width - 1} - from) as behind",
+            ).withColumn("content", F.xxhash64("key", "near", "far", "before", "behind"))
+        )
+        groups = common.stored(parts.groupBy("key", "content").agg(
+            F.min(F.struct("doc", "anchor", "low", "near", "far", "before", "behind")).alias("one"),
+            F.max(F.struct("doc", "anchor")).alias("other"),
+        ))
+        repeated = groups.filter("one.doc != other.doc or one.anchor != other.anchor").select("content")
+        found.append(
+            parts.join(common.small(common.stored(repeated)), "content")
+            .selectExpr("doc", "anchor - far as first", "anchor - near as last")
+        )
+        if width == 1:
+            return reduce(DataFrame.union, found)
+        mixed = groups.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b")
+        ranges = groups.join(common.small(common.stored(mixed.select("key"))), "key").select("key", "one.*")
+        size, width = width, max(1, width // 4)
+
+
 def _whole_words(text: bytes, first: int, end: int) -> int:
     """How many words lie in ``text[first:end]`` from their first to their last byte."""
     parted = sum(0 < i < len(text) and not text[i - 1 : i].isspace() and not text[i : i + 1].isspace() for i in (first, end))
@@ -241,17 +289,27 @@ def remove_repeated_passages(
         texts.filter(F.octet_length("bytes") >= span).select("doc", "bytes").mapInArrow(_anchor_lister(span), "core long, doc long, anchor long, first long, last long")
     )
     place = F.struct("doc", "anchor")
-    repeated = listed.groupBy("core").agg(F.min(place).alias("one"), F.max(place).alias("other")).filter("one != other")
     # Stored, it meets the anchors in a join of its own, in which Spark can split a frequent core.
-    places = listed.join(common.stored(repeated.select("core")), "core").groupBy("doc").agg(
-        F.collect_set(F.struct("core", "anchor", "first", "last")).alias("places")
+    repeated = common.stored(
+        listed.groupBy("core").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("strings"))
+        .filter("one != other").select("core", (F.col("strings") > MOST_STRINGS).alias("frequent"))
     )
-    # Both joins take the same columns of the texts, so that Spark shuffles these once.
-    strings = texts.join(places, "doc").mapInArrow(_string_cutter(span), _STRINGS)
+
+    def strings_around(cores: DataFrame) -> DataFrame:
+        places = listed.join(cores.select("core"), "core").groupBy("doc").agg(
+            F.collect_set(F.struct("core", "anchor", "first", "last")).alias("places")
+        )
+        # Both joins take the same columns of the texts, so that Spark shuffles these once.
+        return texts.join(places, "doc").mapInArrow(_string_cutter(span), _STRINGS)
+
     runs = (
-        strings.repartition("core").sortWithinPartitions("core", "doc", "anchor", "first")
-        .mapInArrow(_comparer(span), "doc long, first long, last long")
-    ).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+        strings_around(repeated.filter("not frequent")).repartition("core")
+        .sortWithinPartitions("core", "doc", "anchor", "first").mapInArrow(_comparer(span), "doc long, first long, last long")
+    )
+    frequent = repeated.filter("frequent")
+    if not frequent.isEmpty():
+        runs = runs.union(common.stored(_runs_of_frequent_cores(common.stored(strings_around(frequent)), span)))
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     joined = texts.join(runs, "doc", "left").select("row", "bytes", "runs")
     schema = f"row {joined.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
     return joined.mapInArrow(_remover(span, least_words, whole_characters), schema)

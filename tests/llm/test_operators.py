@@ -82,6 +82,33 @@ def test_repeated_passages_match_brute_force(spark):
         assert (found[doc].n_bytes, found[doc].n_removed) == (len(data), covered.sum())
 
 
+@pytest.mark.parametrize("span", [400, 101])
+def test_no_task_compares_all_strings_of_a_frequent_core(spark, monkeypatch, span):
+    # Made-up words around two shared passages, whole or in part.
+    passage, other = words(70, 300)[:900], words(71, 200)[:500]
+    rows = [(i, words(100 + i, 60) + passage[i % 7 * 20 : 900 - i % 5 * 30] + words(200 + i, 60)) for i in range(40)]
+    rows += [(50 + i, words(300 + i, 50) + other[:450] + words(400 + i % 3, 80)) for i in range(12)]
+    rows += [(70, "a" * 700), (71, rows[0][1]), (72, passage[300:700]), (73, "b" + passage[300:699] + "b"), rows[3]]
+    docs = spark.createDataFrame(rows, DOCS)
+    expected = {r.row.doc_id: bytes(r.kept) for r in passages.remove_repeated_passages(docs, span).collect()}
+    compare = passages._comparer(span)
+
+    def bounded(batches):
+        for batch in batches:
+            assert max(Counter(batch["core"].to_pylist()).values(), default=0) <= 10
+            yield from compare([batch])
+
+    monkeypatch.setattr(passages, "MOST_STRINGS", 10, raising=False)
+    monkeypatch.setattr(passages, "_comparer", lambda _: bounded)
+    found = {r.row.doc_id: bytes(r.kept) for r in passages.remove_repeated_passages(docs, span).collect()}
+    assert found == expected
+    starts = Counter(t[k : k + span] for _, text in {*rows} for t in [text.encode()] for k in range(len(t) - span + 1))
+    for doc, text in rows:
+        data = text.encode()
+        covered = {i for k in range(len(data) - span + 1) if starts[data[k : k + span]] > 1 for i in range(k, k + span)}
+        assert found[doc] == bytes(b for i, b in enumerate(data) if i not in covered)
+
+
 def test_pipeline_removes_repeated_passages_of_over_50_words(spark):
     # Made-up words: 51 and 50 shared ones of five letters, and 51 shared ones of one letter.
     def shared(seed: int, count: int, size: int) -> str:
