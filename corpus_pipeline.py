@@ -39,10 +39,34 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_text(cleaned.filter(left), docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key, row`` of each different document: its id, or a stand-in if that is null or taken by another text.
+
+    Stand-ins are hashes in the upper half of the positive numbers, those of null ids last, so that
+    documents with ids sort first.
+    """
+    odd_ids = common.small(common.stored(
+        docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("odd_id"))
+    ))
+    is_odd = F.col("doc_id").eqNullSafe(F.col("odd_id"))
+    key, row = F.col("doc_id").cast("long").alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    least = F.when(F.col("doc_id").isNull(), F.lit(3 * 2**61)).otherwise(F.lit(2**62))
+    stand_in = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**61 - 1)).bitwiseOR(least)
+    odd = common.stored(
+        docs.join(odd_ids, is_odd, "left_semi").dropDuplicates(["doc_id", "text"]).select(stand_in.alias("stand_in"), row)
+    )
+    owners = odd.filter("row.doc_id is not null").groupBy(F.col("row.doc_id").cast("long").alias("own")).agg(F.min("stand_in").alias("stand_in"))
+    return docs.join(odd_ids, is_odd, "left_anti").select(key, row).union(
+        odd.join(owners, "stand_in", "left").select(F.coalesce("own", "stand_in"), "row")
+    )
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, the one of smallest id."""
-    copies = near_copies.group_near_copies(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(common.small(common.stored(copies)), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keeps one document of each group of near copies, the one of smallest id; rows of one id and text are copies too."""
+    keyed = _keyed(docs)
+    groups = near_copies.group_near_copies(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    copies = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("key"))
+    return keyed.join(common.small(common.stored(copies)), "key", "left_anti").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -164,6 +164,13 @@ def test_near_copies_join_in_groups(spark):
     ]
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_of_copies_without_id(spark):
+    a, b, c, d, e = (words(80 + i, 100) for i in range(5))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, b), (None, d), (None, d + "!"), (3, e), (4, e), (4, e), (5, "!"), (5, "!")]
+    found = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r.doc_id or 0, r.text.rstrip("!")) for r in found) == sorted([(0, d), (1, a), (2, b), (2, c), (3, e), (5, "")])
+
+
 def test_best_fit_equals_packing_one_by_one():
     rng = random.Random(0)
     for _ in range(50):
