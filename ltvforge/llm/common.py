@@ -24,14 +24,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: str) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs no more than the tasks since
     the last stored table.  The folder's owner decides how long it is kept.
+    ``options`` are those of the Parquet writer.
     """
     path = f"{session.checkpoint_dir(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
