@@ -5,7 +5,7 @@ Run it with ``run(spark, folder)``, where ``folder`` holds ``documents.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvforge.llm import common, language, lines, near_copies, packing, passages
@@ -17,26 +17,35 @@ PASSAGE_WORDS = 51
 PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns of the documents, with ``n_chars`` of the text as it is now."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(*[F.col(f"`{c}`") for c in columns])
+def _named(docs: DataFrame) -> DataFrame:
+    """``doc_id, text``, ``lang`` if given, and the whole row as ``whole``, so that no name clashes with a stage's own."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"], whole.alias("whole"))
+
+
+def _documents(named: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents with their own columns again, but for those ``changed``."""
+    own = {c: F.col("text") if c == "text" else F.col(f"whole.`{c}`") for c in columns}
+    return named.select(*[changed.get(c, value).alias(c) for c, value in own.items()])
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters (also null ones) and those unlike any known language; fills in null ``lang``."""
-    found = language.identify_languages(docs).filter(
+    found = language.identify_languages(_named(docs)).filter(
         (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     )
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _documents(found, docs.columns, lang=F.coalesce("lang", "lang_pred"))
+
+
+def _cut(cleaned: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents of which something is left, with ``n_chars`` of the text as it is now."""
+    left = cleaned.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return _documents(left, columns, n_chars=F.length("text").cast("long"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out passages that earlier documents hold line by line; drops documents of which nothing is left."""
-    cleaned = lines.remove_repeated_lines(docs)
-    left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return _with_text(cleaned.filter(left), docs.columns)
+    return _cut(lines.remove_repeated_lines(_named(docs)), docs.columns)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -63,18 +72,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one of smallest id; rows of one id and text are copies too."""
-    keyed = _keyed(docs)
+    keyed = _keyed(_named(docs))
     groups = near_copies.group_near_copies(keyed.select(F.col("key").alias("doc_id"), "row.text"))
     copies = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("key"))
-    return keyed.join(common.small(common.stored(copies)), "key", "left_anti").select("row.*")
+    kept = keyed.join(common.small(common.stored(copies)), "key", "left_anti").select("row.*")
+    return _documents(kept, docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out passages of over 50 words, or of 400 bytes, that occur twice; drops documents of which nothing is left."""
-    cleaned = passages.remove_repeated_passages(docs, PASSAGE_BYTES, PASSAGE_WORDS, whole_characters=True)
-    text = F.col("kept").cast("string").alias("text")
-    left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return _with_text(cleaned.select("row.*", text, "n_removed").filter(left), docs.columns)
+    cleaned = passages.remove_repeated_passages(_named(docs), PASSAGE_BYTES, PASSAGE_WORDS, whole_characters=True)
+    return _cut(cleaned.select("row.*", F.col("kept").cast("string").alias("text"), "n_removed"), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
