@@ -29,7 +29,8 @@ _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 PARTS_AT_ONCE = 50_000
 ENCODED_TOGETHER = 1000
-CACHED_PARTS = 500_000
+CACHED_PARTS = 200_000
+TEXT_AT_ONCE = 2 << 20
 FREQUENT_PAIRS = 200_000
 
 
@@ -265,7 +266,7 @@ def align_tokens(docs: DataFrame, ranks: str, model: str) -> DataFrame:
             _loaded.clear()
             _loaded[ranks, model] = Aligner(ranks, model)
         aligner = _loaded[ranks, model]
-        for batch in batches:
+        for batch in (part for whole in batches for part in common.slices(whole, "text", TEXT_AT_ONCE)):
             if len(aligner) > CACHED_PARTS:
                 aligner.forget()
             numbers = aligner.numbers(batch["text"])
@@ -295,7 +296,7 @@ def align_tokens(docs: DataFrame, ranks: str, model: str) -> DataFrame:
         _loaded.clear()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        align, "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
+        common.releasing(align), "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
     )
 
 

@@ -171,12 +171,12 @@ def pack_balanced(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     ``docs`` is a document of its own, with a null or repeated id too.
     """
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _tokenizer(tokenizer, capacity), "doc_id long, start long, doc_tokens long, ids binary"
+        common.releasing(_tokenizer(tokenizer, capacity)), "doc_id long, start long, doc_tokens long, ids binary"
     )
     # The order is fixed, so a task that runs again packs alike.
     dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "start", "ids")).repartition("deal").sortWithinPartitions("deal")
     return dealt.drop("deal").mapInArrow(
-        _pack(capacity),
+        common.releasing(_pack(capacity)),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
     )
 

@@ -80,7 +80,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, n
 
     counts = (
         labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-        .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        .mapInArrow(common.releasing(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size)

@@ -159,7 +159,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = texts.filter("doc_id is not null")
-    signed = common.stored(known.mapInArrow(_sign, "doc_id long, digest binary, words long, bands array<long>"))
+    signed = common.stored(known.mapInArrow(common.releasing(_sign), "doc_id long, digest binary, words long, bands array<long>"))
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = common.stored(
         signed.select("digest", "doc_id").join(firsts.filter("first < last"), "digest")
@@ -183,7 +183,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     )
     links = (
         known.join(common.small(members), "doc_id").repartition("room").sortWithinPartitions("room")
-        .mapInArrow(_verify, "a long, b long")
+        .mapInArrow(common.releasing(_verify), "a long, b long")
     )
     components = common.connected_components(links.union(copies))
     found = common.small(common.stored(components.filter("node != component").withColumnRenamed("node", "doc_id")))

@@ -89,12 +89,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                 [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names
             )
         # The process goes on to other tasks, which need the memory.
-        words.clear()
+        _loaded.clear()
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        common.releasing(cut), "doc_id long, piece int, start long, length long, ids_crc32 long"
     )
 
 

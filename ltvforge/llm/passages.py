@@ -3,18 +3,15 @@
 A string of ``span`` bytes that occurs twice has the same anchor in both
 places: the 8-byte gram of least hash among its first ``reach`` ones.  So only
 strings around anchors whose following ``span - reach + 1`` bytes, the core,
-more byte in front of every string, and updates the Burrows-Wheeler order of
-the collection and the common prefixes of neighbours in that order.  Strings
-around a core too frequent for one task are counted by longer and longer shared
-parts instead.
-the strings are inserted column by column, from the right: each round puts one
-more byte in front of every string, and updates the Burrows-Wheeler order of
-the collection and the common prefixes of neighbours in that order.
+occur elsewhere are compared, core by core.  To compare them, the strings are
+inserted column by column, from the right: each round puts one more byte in
+front of every string, and updates the Burrows-Wheeler order of the collection
+and the common prefixes of neighbours in that order.  Strings around a core too
+frequent for one task are counted by longer and longer shared parts instead.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -286,7 +283,7 @@ def remove_repeated_passages(
         F.xxhash64("doc_id", "text").alias("doc"),
     ).withColumn("row", F.col("row").dropFields("text"))
     listed = common.stored(
-        texts.filter(F.octet_length("bytes") >= span).select("doc", "bytes").mapInArrow(_anchor_lister(span), "core long, doc long, anchor long, first long, last long")
+        texts.filter(F.octet_length("bytes") >= span).select("doc", "bytes").mapInArrow(common.releasing(_anchor_lister(span)), "core long, doc long, anchor long, first long, last long")
     )
     place = F.struct("doc", "anchor")
     # Stored, it meets the anchors in a join of its own, in which Spark can split a frequent core.
@@ -300,11 +297,11 @@ def remove_repeated_passages(
             F.collect_set(F.struct("core", "anchor", "first", "last")).alias("places")
         )
         # Both joins take the same columns of the texts, so that Spark shuffles these once.
-        return texts.join(places, "doc").mapInArrow(_string_cutter(span), _STRINGS)
+        return texts.join(places, "doc").mapInArrow(common.releasing(_string_cutter(span)), _STRINGS)
 
     runs = (
         strings_around(repeated.filter("not frequent")).repartition("core")
-        .sortWithinPartitions("core", "doc", "anchor", "first").mapInArrow(_comparer(span), "doc long, first long, last long")
+        .sortWithinPartitions("core", "doc", "anchor", "first").mapInArrow(common.releasing(_comparer(span)), "doc long, first long, last long")
     )
     frequent = repeated.filter("frequent")
     if not frequent.isEmpty():
@@ -312,7 +309,7 @@ def remove_repeated_passages(
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     joined = texts.join(runs, "doc", "left").select("row", "bytes", "runs")
     schema = f"row {joined.schema['row'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
-    return joined.mapInArrow(_remover(span, least_words, whole_characters), schema)
+    return joined.mapInArrow(common.releasing(_remover(span, least_words, whole_characters)), schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
