@@ -25,6 +25,12 @@ CURRENCY_CHARS = "USD"
 # vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+# A number of a JSON text with all that lies between it and the one before; strings are passed over whole.
+JSON_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -95,6 +101,22 @@ def amount_is_good(total_amount: str | Column = "total_amount") -> Column:
     return F.coalesce(parse_amount(total_amount).isNotNull(), F.lit(False))
 
 
+def quoted_numbers(text: str | Column) -> Column:
+    """A JSON text with its numbers as strings that start with a null character.
+
+    The parser would write a number anew (``1.50`` as ``1.5``); as a string it
+    keeps its digits, and :func:`as_written` gives them back.
+    """
+    return F.regexp_replace(_col(text), JSON_NUMBER, r'$1"\\u0000$2"')
+
+
+def as_written(value: Column) -> Column:
+    """A value parsed from :func:`quoted_numbers`, with its numbers as they were."""
+    return F.when(value.startswith("\0"), F.substr(value, F.lit(2))).otherwise(
+        F.regexp_replace(value, r'"\\u0000([^"]*+)"', "$1")
+    )
+
+
 def json_array(text: str | Column) -> Column:
     """The elements of a text that is one JSON array, each as text; null for any other text.
 
@@ -102,8 +124,8 @@ def json_array(text: str | Column) -> Column:
     parser would pass over.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    outer = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<array<string>>", strict)
-    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+    outer = F.from_json(F.concat(F.lit("["), quoted_numbers(text), F.lit("]")), "array<array<string>>", strict)
+    return F.when(F.size(outer) == 1, F.transform(F.get(outer, F.lit(0)), as_written))
 
 
 def tag_objects(tags: str | Column = "tags") -> Column:
@@ -126,4 +148,5 @@ def typed_tags(tags: str | Column = "tags") -> Column:
 
 def tag_map(element: Column) -> Column:
     """Keys and values of a tag object; a JSON null is the text ``null``."""
-    return F.transform_values(F.from_json(element, "map<string,string>"), lambda _, v: F.coalesce(v, F.lit("null")))
+    parsed = F.from_json(quoted_numbers(element), "map<string,string>")
+    return F.transform_values(parsed, lambda _, v: F.coalesce(as_written(v), F.lit("null")))

@@ -41,7 +41,7 @@ KEEP = "keep"
 RESET = "reset"
 
 
-def _ratio(revenue_col: str, visits_col: str):
+def visit_revenue(revenue_col: str, visits_col: str):
     """One week's ``revenue / visits`` in whole billionths; null without visits.
 
     A wide decimal holds it for any amount that the revenue columns can hold.
@@ -60,7 +60,7 @@ def ltv_expr(s_fixed, v, w, lifetime_years: int = LIFETIME_YEARS):
 def customer_week_stats(weekly: DataFrame, customer_col: str) -> DataFrame:
     """``(customer, s_fixed, v)`` per customer; weeks without visits add nothing to ``S``."""
     return weekly.groupBy(customer_col).agg(
-        F.sum(_ratio("revenue", "visits")).alias("s_fixed"),
+        F.sum(visit_revenue("revenue", "visits")).alias("s_fixed"),
         F.sum("visits").alias("v"),
     )
 
@@ -131,7 +131,7 @@ def _customer_ltv_single_pass(typed: DataFrame, order: str, lifetime_years: int)
         F.min("customer_seq").alias("customer_seq"),
     )
     per_customer = weekly.groupBy(F.col("customer").alias("customer_id")).agg(
-        F.sum(_ratio("revenue", "visits")).alias("s_fixed"),
+        F.sum(visit_revenue("revenue", "visits")).alias("s_fixed"),
         F.sum("visits").alias("v"),
         F.min("customer_seq").alias("first_seq"),
     ).filter(F.col("first_seq").isNotNull())
@@ -196,7 +196,7 @@ def ltv_from_visit_weeks(
     visit_weeks: DataFrame, span: DataFrame, lifetime_years: int = LIFETIME_YEARS
 ) -> DataFrame:
     stats = visit_weeks.groupBy("customer_id").agg(
-        F.sum(_ratio("revenue", "visits")).alias("s_fixed"),
+        F.sum(visit_revenue("revenue", "visits")).alias("s_fixed"),
         F.sum("visits").alias("v"),
     )
     w = F.when(F.col("span_weeks") != 0, F.col("span_weeks"))

@@ -60,13 +60,14 @@ def merge_span_bounds(bounds: DataFrame) -> DataFrame:
     return bounds.agg(F.min("a").alias("a"), F.max("b").alias("b"))
 
 
-def span_from_bounds(bounds: DataFrame) -> DataFrame:
+def span_from_bounds(bounds: DataFrame, *columns: str) -> DataFrame:
+    """``span_weeks`` of each row of bounds, behind the ``columns`` named."""
     span_days = F.floor(
         (F.unix_micros(F.col("b.ts")) - F.unix_micros(F.col("a.ts"))) / F.lit(MICROS_PER_DAY)
     )
     widened = span_days + weekday_monday0("a.event_date") + 1 + weekday_monday0("b.event_date") + 1
     weeks = F.greatest(F.floor(widened / 7), F.lit(1)).cast("bigint")
-    return bounds.select(F.when(F.col("a").isNotNull(), weeks).alias("span_weeks"))
+    return bounds.select(*columns, F.when(F.col("a").isNotNull(), weeks).alias("span_weeks"))
 
 
 def event_span_weeks(typed: DataFrame) -> DataFrame:

@@ -52,3 +52,19 @@ def test_ranking_keeps_ids(spark, scratch):
     sinks.write_ranking(ranking, f"{scratch}/ranking", "csv")
     back = sinks.read_ranking(spark, f"{scratch}/ranking", "csv").orderBy(F.col("rank")).collect()
     assert [r.customer_id for r in back] == ids
+
+
+def test_json_keeps_the_text_of_numbers(spark):
+    # Made-up event with numbers where texts are usual, and numbers inside strings.
+    body = (
+        '[{"key": 12.50, "customer_id":100000000.25, "last_name":"5, 6.10", "adr_city":true, "total_amount": -0.0e+1,'
+        ' "tags":{"total_amount":5,"a":1.50,"b":[1.0,"2.0",{"c":3e5}],"d":"x \\"1.50\\" y"}}, {"tags":7.0}, {"tags":"8.0"}]'
+    )
+    events, _ = event_files.land_event_files(spark.createDataFrame([("a", body)], "file_name string, body string"))
+    first, second, third = sorted(events.collect(), key=lambda r: r.pos)
+    assert (first.key, first.customer_id, first.last_name, first.adr_city) == ("12.50", "100000000.25", "5, 6.10", "true")
+    assert first.total_amount == "-0.0e+1"
+    assert first.tags == '{"total_amount":5,"a":1.50,"b":[1.0,"2.0",{"c":3e5}],"d":"x \\"1.50\\" y"}'
+    assert (second.tags, third.tags) == ("7.0", '"8.0"')
+    (tags,) = spark.createDataFrame([(first.tags,)], "tags string").select(typed_tags("tags")).first()
+    assert tags == [{"total_amount": "5", "a": "1.50", "b": '[1.0,"2.0",{"c":3e5}]', "d": 'x "1.50" y'}]
