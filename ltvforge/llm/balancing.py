@@ -103,9 +103,16 @@ def capacities_for(tokens: int, capacity: int, all_of_them: bool) -> list[int]:
     return [capacity] * (tokens // capacity) + [1 << bit for bit in range(rest.bit_length()) if rest >> bit & 1]
 
 
-def _pack(capacity: int):
+_PIECES = {
+    "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(),
+    "sequence_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary(),
+}
+
+
+def _packer(tokenizer: str, capacity: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packs the pieces of a task in groups; what a group leaves over joins the next."""
+        """Packs the documents of a task in groups; what a group leaves over joins the next."""
+        words = WordIds(tokenizer)
         held: list[tuple[int | None, int, int, bytes]] = []
         tokens, number = 0, TaskContext.get().partitionId() << 32
 
@@ -113,70 +120,48 @@ def _pack(capacity: int):
             nonlocal held, tokens, number
             capacities = capacities_for(tokens, capacity, last)
             placed, left = balance([len(ids) // 4 for *_, ids in held], capacities)
-            rows = [
-                (held[i][0], held[i][1] + begin, length, held[i][2], number + sequence, offset, held[i][3][4 * begin : 4 * (begin + length)])
-                for i, begin, length, sequence, offset in placed
-            ]
+            rows = []
+            for i, begin, length, sequence, offset in placed:
+                doc, start, total, ids = held[i]
+                rows.append((doc, start + begin, length, total, number + sequence, offset, ids[4 * begin : 4 * (begin + length)]))
             held = [(held[i][0], held[i][1] + begin, held[i][2], held[i][3][4 * begin :]) for i, begin, _ in left]
             tokens -= sum(capacities)
             number += len(capacities)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, [pa.int64()] * 6 + [pa.binary()])],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
-            )
+            columns = zip(*rows) if rows else [()] * len(_PIECES)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECES.values())], list(_PIECES))
 
         for batch in batches:
-            pieces = list(zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "doc_tokens", "ids"))))
-            held += pieces
-            tokens += sum(len(ids) for *_, ids in pieces) // 4
-            if tokens >= TOKENS_TOGETHER:
-                yield packed(last=False)
-        yield packed(last=True)
-
-    return pack
-
-
-def _tokenizer(tokenizer: str, capacity: int):
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ids of each document in pieces of at most ``capacity``."""
-        words = WordIds(tokenizer)
-        for batch in batches:
-            rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = words.encode(text or "").copy()
                 ids[-1] = END_OF_DOCUMENT
-                data = ids.tobytes()
-                rows += [(doc, start, len(ids), data[4 * start : 4 * (start + capacity)]) for start in range(0, len(ids), capacity)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, [pa.int64()] * 3 + [pa.binary()])],
-                ["doc_id", "start", "doc_tokens", "ids"],
-            )
+                data, total = ids.tobytes(), len(ids)
+                held += [(doc, start, total, data[4 * start : 4 * (start + capacity)]) for start in range(0, total, capacity)]
+                tokens += total
+                if tokens >= TOKENS_TOGETHER:
+                    yield packed(last=False)
+        yield packed(last=True)
 
-    return tokenize
+    return pack
 
 
 def pack_balanced(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of ``docs`` (``doc_id, text``) in sequences of ``capacity`` tokens and similar cost.
 
     ``tokenizer`` is the JSON of a tokenizer that drops white space; each
-    document ends with id 2, and a null or empty text is that id alone.
-    Documents are dealt to tasks at random.  A task fills whole sequences, and
-    with its last tokens sequences as long as powers of two, so none needs
-    padding.  Documents stay whole but where they are longer than a sequence or
-    close a gap.
+    document ends with id 2, and a null or empty text is that id alone.  Each
+    task packs the documents it reads, so nothing is shuffled and a task that
+    runs again makes its sequences anew.  It fills whole sequences, and with its
+    last tokens sequences as long as powers of two, so none needs padding.
+    Documents stay whole but where they are longer than a sequence or close a
+    gap.  Deal out documents that are ordered by length before packing them.
 
     Returns a row for each piece: ``doc_id``, ``start`` and ``length`` in the
     document's ids, ``doc_tokens`` (all of them), ``sequence_id``, ``offset`` in
     the sequence, and ``ids`` as little-endian 32-bit numbers.  Every row of
     ``docs`` is a document of its own, with a null or repeated id too.
     """
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        common.releasing(_tokenizer(tokenizer, capacity)), "doc_id long, start long, doc_tokens long, ids binary"
-    )
-    # The order is fixed, so a task that runs again packs alike.
-    dealt = pieces.withColumn("deal", F.xxhash64("doc_id", "start", "ids")).repartition("deal").sortWithinPartitions("deal")
-    return dealt.drop("deal").mapInArrow(
-        common.releasing(_pack(capacity)),
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        common.releasing(_packer(tokenizer, capacity)),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
     )
 
