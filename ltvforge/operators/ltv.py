@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ltvforge.operators import changes
 from ltvforge.operators.changes import ARRIVAL
+from ltvforge.operators.cleaning import once
 from ltvforge.operators.events import of_type
 from ltvforge.operators.weekly import (
     event_span_weeks,
@@ -81,7 +82,7 @@ def customer_ltv_events(
     activity get zeros; ids without a CUSTOMER event are not output.
     """
     if history == KEEP:
-        return _customer_ltv_single_pass(typed, order, lifetime_years)
+        return _customer_ltv_with_history(typed, order, lifetime_years)
     if history != RESET:
         raise ValueError(f"unknown history mode {history!r}")
     activity = changes.activity_since_reset(typed)
@@ -92,39 +93,32 @@ def customer_ltv_events(
     )
 
 
-def _customer_ltv_single_pass(typed: DataFrame, order: str, lifetime_years: int) -> DataFrame:
-    """Events-profile LTV with history kept, with one pass over the activity.
+def _customer_ltv_with_history(typed: DataFrame, order: str, lifetime_years: int) -> DataFrame:
+    """Events-profile LTV with history kept.
 
-    Copies of a re-delivered event are combined map-side by a distinct
-    before any shuffle, so a much re-delivered event costs one row per task.
-    The window then shuffles the distinct rows by ``(customer, key, lane)``
-    to bring each order's events together for the revision ``lag``: the lane
-    of an order event is empty, so an order's events meet, while every other
-    event is a lane of its own (its seq) and needs no partner.  A page or
-    customer key that carries a large share of all visits is thus spread over
-    the whole cluster.  Every row then feeds one chain of hash aggregates: per customer
-    and week (visits, revenue, first CUSTOMER seq), then per customer (``S``,
-    ``V``), combined partially before each shuffle.  The span is a global aggregate of its own (a scalar
+    Only orders are put in order, to compare each revision with the event
+    before it.  Visits and profile events are made distinct by their seq with
+    hashing, so a busy customer or page is spread over the whole cluster.  Both
+    feed one chain of hash aggregates: per customer and week (visits, revenue,
+    first CUSTOMER seq), then per customer (``S``, ``V``), combined partially
+    before each shuffle.  The span is a global aggregate of its own (a scalar
     subquery), and in event-time order the first CUSTOMER event comes from a
     separate aggregate of CUSTOMER rows.
     """
-    lane = F.when(F.col("type") != "ORDER", F.col("seq")).alias("lane")
-    rows = (
-        typed.filter(F.col("type").isin("CUSTOMER", "SITE_VISIT", "ORDER"))
-        .select("seq", "type", "customer", "key", "week_id", "is_new", "amount", "ts", lane)
-        .distinct()
-    )
-    w = Window.partitionBy("customer", "key", "type", "lane").orderBy(changes.order_key(order))
-    delta = F.when(F.col("is_new"), F.col("amount")).otherwise(
-        F.col("amount") - F.coalesce(F.lag("amount").over(w), F.lit(0).cast(MONEY))
-    ).cast(MONEY)
-    contributions = rows.select(
+    others = once(typed.filter(F.col("type").isin("CUSTOMER", "SITE_VISIT")).select("seq", "type", "customer", "week_id"))
+    contributions = others.select(
         "customer",
         "week_id",
         (F.col("type") == "SITE_VISIT").cast("bigint").alias("visits"),
-        F.when(F.col("type") == "ORDER", delta).otherwise(F.lit(0).cast(MONEY)).alias("revenue"),
+        F.lit(0).cast(MONEY).alias("revenue"),
         F.when(F.col("type") == "CUSTOMER", F.col("seq")).alias("customer_seq"),
-    )
+    ).unionByName(changes.order_deltas_events(typed, order).select(
+        "customer",
+        "week_id",
+        F.lit(0).cast("bigint").alias("visits"),
+        F.col("delta").alias("revenue"),
+        F.lit(None).cast("bigint").alias("customer_seq"),
+    ))
     weekly = contributions.groupBy("customer", "week_id").agg(
         F.sum("visits").alias("visits"),
         F.sum("revenue").cast(MONEY).alias("revenue"),

@@ -1,4 +1,5 @@
-"""Jobs that follow customers over time and place, credit revenue to visits, and clean stored tables by their keys."""
+"""Jobs that follow customers over time and place, forecast and score them, credit revenue to visits, and clean stored
+tables by their keys."""
 
 from __future__ import annotations
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvforge import session
-from ltvforge.operators import attribution, cohorts, ltv, regions, table_keys
+from ltvforge.operators import attribution, changes, cohorts, forecast, ltv, regions, scores, table_keys, weekly
 from ltvforge.plans.jobs import _out, typed_log
+from ltvforge.schemas import MONEY
 from ltvforge.sources import store
 from ltvforge.sources.tables import read_tables
 
@@ -26,6 +28,24 @@ def revenue_by_visit_tag(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.revenue_by_visit_tag(typed_log(spark, folder))
 
 
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    habits = store.replace(spark, _out(spark, folder, "order_habits"), scores.order_habits(typed_log(spark, folder)))
+    return scores.customer_rfm_scores(habits)
+
+
+def predict_customer_revenue(spark: SparkSession, folder: str, weeks: int = forecast.WEEKS_AHEAD) -> DataFrame:
+    """Trains and stores a revenue model without the last ``weeks`` weeks, and sets its forecast beside their revenue."""
+    typed = typed_log(spark, folder)
+    cut = typed.agg(F.date_sub(F.max("week_id"), 7 * weeks)).first()[0]
+    periods = store.replace(spark, _out(spark, folder, "customer_periods"), forecast.customer_periods(typed, cut, weeks))
+    model = store.replace(spark, _out(spark, folder, "revenue_model"), forecast.train(periods))
+    later = weekly.weekly_activity_events(typed, changes.order_deltas_events(typed)).filter(F.col("week_id") > F.lit(cut))
+    actual = later.groupBy(F.col("customer").alias("customer_id")).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    return forecast.predict(periods, model).join(actual, "customer_id", "left").select(
+        "customer_id", F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("actual_revenue"), "predicted_revenue"
+    )
+
+
 def ltv_by_region(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
     tables = read_tables(spark, folder, ["site_visits", "order_versions", "customers", "cities", "regions"])

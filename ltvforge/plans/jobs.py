@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ltvforge import session
-from ltvforge.operators import changes, cleaning, events, ltv, weekly
+from ltvforge.operators import changes, cleaning, events, ltv, repairs, weekly
 from ltvforge.sources import sinks
 from ltvforge.sources.tables import read_event_log, read_table
 
@@ -44,6 +44,20 @@ def clean_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def repair_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Adds events that only needed a new form to the stored clean log; the others stay in the quarantine."""
+    session.configure(spark)
+    log = read_event_log(spark, folder)
+    path = _out(spark, folder, "repairs")
+    sinks.write_table(repairs.repair_log(log).dropDuplicates(["seq"]), path)
+    tried = spark.read.parquet(path)
+    repaired = cleaning.clean_event_log(tried.filter("is_repaired").drop("reason", "is_repaired"))
+    sinks.write_table(cleaning.clean_event_log(log).unionByName(repaired), _out(spark, folder, "repaired_event_log"))
+    beyond = tried.filter("NOT is_repaired").select("seq", "batch", "type", "event_time", "total_amount", "reason")
+    sinks.write_table(beyond, _out(spark, folder, "quarantine_after_repair"))
+    return tried.select("seq", "reason", "is_repaired", "event_time", "total_amount")
+
+
 def order_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed amount of every order event, whatever its time, with an ``ok`` flag."""
     from ltvforge.functions.columns import parse_amount
