@@ -3,11 +3,14 @@
 A string of ``span`` bytes that occurs twice has the same anchor in both
 places: the 8-byte gram of least hash among its first ``reach`` ones.  So only
 strings around anchors whose following ``span - reach + 1`` bytes, the core,
-occur elsewhere are compared, core by core.  To compare them, the strings are
-inserted column by column, from the right: each round puts one more byte in
-front of every string, and updates the Burrows-Wheeler order of the collection
-and the common prefixes of neighbours in that order.  Strings around a core too
-frequent for one task are counted by longer and longer shared parts instead.
+occur elsewhere can be repeated.  Places with equal bytes all around, as copied
+documents have, are told by a hash: they repeat each other, and one of them
+stands for all in what follows.  The strings that are left are compared core by
+core, inserted column by column from the right: each round puts one more byte
+in front of every string, and updates the Burrows-Wheeler order of the
+collection and the common prefixes of neighbours in that order.  Strings around
+a core too frequent for one task are counted by longer and longer shared parts
+instead.
 """
 
 from __future__ import annotations
@@ -63,20 +66,23 @@ def _anchor_lister(span: int):
 
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, cores, places = [], [], []
+            owners, cores, contents, places = [], [], [], []
             for doc, text in zip(batch["doc"].to_pylist(), batch["bytes"].to_pylist()):
                 own = list(anchors(text, span))
                 owners += [doc] * len(own)
                 cores += [xxhash.xxh3_64_intdigest(text[a : a + core]) for a, _, _ in own]
+                contents += [xxhash.xxh3_64_intdigest(text[first : last + span], a - first) for a, first, last in own]
                 places += own
             places = np.array(places, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.array(cores, np.uint64).view(np.int64)), pa.array(owners, pa.int64()), *map(pa.array, places.T),
-            ], ["core", "doc", "anchor", "first", "last"])
+                *(pa.array(np.array(c, np.uint64).view(np.int64)) for c in (cores, contents)),
+                pa.array(owners, pa.int64()), *map(pa.array, places.T),
+            ], ["core", "content", "doc", "anchor", "first", "last"])
 
     return list_anchors
 
 
+_PLACES = "core long, content long, doc long, anchor long, first long, last long"
 _STRINGS = "core long, doc long, anchor long, first long, last long, before binary, behind binary"
 
 
@@ -283,27 +289,39 @@ def remove_repeated_passages(
         F.xxhash64("doc_id", "text").alias("doc"),
     ).withColumn("row", F.col("row").dropFields("text"))
     listed = common.stored(
-        texts.filter(F.octet_length("bytes") >= span).select("doc", "bytes").mapInArrow(common.releasing(_anchor_lister(span)), "core long, doc long, anchor long, first long, last long")
+        texts.filter(F.octet_length("bytes") >= span).select("doc", "bytes")
+        .mapInArrow(common.releasing(_anchor_lister(span)), _PLACES)
     )
     place = F.struct("doc", "anchor")
     # Stored, it meets the anchors in a join of its own, in which Spark can split a frequent core.
     repeated = common.stored(
-        listed.groupBy("core").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("strings"))
-        .filter("one != other").select("core", (F.col("strings") > MOST_STRINGS).alias("frequent"))
+        listed.groupBy("core").agg(
+            F.min(place).alias("one"), F.max(place).alias("other"), (F.min("content") != F.max("content")).alias("mixed")
+        ).filter("one != other").select("core", "mixed")
     )
-
-    def strings_around(cores: DataFrame) -> DataFrame:
-        places = listed.join(cores.select("core"), "core").groupBy("doc").agg(
-            F.collect_set(F.struct("core", "anchor", "first", "last")).alias("places")
+    places = common.stored(listed.join(repeated, "core"))
+    # Only cores of different contents need a look at the bytes, and only at one place of each content.
+    contents = common.stored(places.filter("mixed").groupBy("core", "content").agg(
+        F.min(F.struct("doc", "anchor", "first", "last")).alias("one"), F.max(place).alias("other")
+    ))
+    copied = common.stored(contents.filter("one.doc != other.doc or one.anchor != other.anchor").select("core", "content"))
+    runs = places.filter("not mixed").union(
+        places.filter("mixed").join(copied, ["core", "content"]).select(places.columns)
+    ).select("doc", "first", "last")
+    cores = common.stored(contents.groupBy("core").agg((F.count("*") > MOST_STRINGS).alias("frequent")))
+
+    def strings_around(chosen: DataFrame) -> DataFrame:
+        compared = contents.join(chosen.select("core"), "core").groupBy("one.doc").agg(
+            F.collect_list(F.struct("core", "one.anchor", "one.first", "one.last")).alias("places")
         )
         # Both joins take the same columns of the texts, so that Spark shuffles these once.
-        return texts.join(places, "doc").mapInArrow(common.releasing(_string_cutter(span)), _STRINGS)
+        return texts.join(compared, "doc").mapInArrow(common.releasing(_string_cutter(span)), _STRINGS)
 
-    runs = (
-        strings_around(repeated.filter("not frequent")).repartition("core")
+    runs = runs.union(
+        strings_around(cores.filter("not frequent")).repartition("core")
         .sortWithinPartitions("core", "doc", "anchor", "first").mapInArrow(common.releasing(_comparer(span)), "doc long, first long, last long")
     )
-    frequent = repeated.filter("frequent")
+    frequent = cores.filter("frequent")
     if not frequent.isEmpty():
         runs = runs.union(common.stored(_runs_of_frequent_cores(common.stored(strings_around(frequent)), span)))
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
