@@ -1,50 +1,23 @@
 """Order revenue changes on a stream, with the last amount of every order as state.
 
-Rows are grouped by order ``(customer, key)``; Spark shuffles each order to one
-task and keeps its state there.  Within a micro-batch an order's events are
-sorted by seq and the deltas are computed on the whole pandas group at once.
-State has no expiry, so a revision of any age finds its previous amount; it
-holds one number per order.
+An order is ``(customer, key)``.  Each micro-batch stores the last amount of
+every order that it holds, below the query's checkpoint folder.  The previous
+amount of an event is the one before it in the same micro-batch, or else the
+last one stored by earlier micro-batches.  State has no expiry, so a revision
+of any age finds its previous amount; it is one small row for each order and
+micro-batch with events of it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from ltvforge.streaming.common import DELTA_SCHEMA, clean_stream, start
-
-# Ship this module's functions to Python workers by value, so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = "last_cents long"
-CENT = Decimal("0.01")
 
+from ltvforge.operators.changes import booked_delta
+from ltvforge.sources import store
+from ltvforge.streaming.common import DELTA_SCHEMA, clean_stream, start, unseen
 
-def order_deltas_in_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Deltas of one order's events in this micro-batch, continuing from its state."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    cents = rows["amount"].map(lambda d: int((d / CENT).to_integral_value())).astype("int64")
-    previous = cents.shift(1)
-    if state.exists:
-        previous.iloc[0] = state.get[0]
-    is_new = rows["is_new"].astype(bool)
-    delta = cents.where(is_new, cents - previous.fillna(0).astype("int64"))
-    keep = is_new | (delta != 0)
-    state.update((int(cents.iloc[-1]),))
-    out = rows.loc[keep, ["seq", "customer", "key", "week_id", "is_new", "amount", "ts"]].rename(
-        columns={"key": "order_id"}
-    )
-    out["delta"] = [Decimal(int(c)) * CENT for c in delta[keep]]
-    yield out[["seq", "customer", "order_id", "week_id", "is_new", "amount", "delta", "ts"]]
+LAST_AMOUNTS = "customer string, key string, amount decimal(18,2), batch_id long"
 
 
 def start_order_deltas(
@@ -52,20 +25,26 @@ def start_order_deltas(
     trigger: str = "available_now", files_per_trigger: int | None = None,
 ):
     """Streams the revenue change of every clean ORDER event into ``deltas_sink``."""
+    state = f"{checkpoint.rstrip('/')}/last_amounts"
     orders = clean_stream(spark, clean_sink, files_per_trigger).filter(F.col("type") == "ORDER").select(
         "seq", "customer", "key", "week_id", "is_new", "amount", "ts"
     )
-    deltas = orders.groupBy("customer", "key").applyInPandasWithState(
-        order_deltas_in_group,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        deltas.writeStream.format("parquet")
-        .option("path", deltas_sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return start(writer, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The state is written before the deltas: if it is there, this micro-batch runs again after a stop.
+        again = store.committed(spark, f"{state}/batch_id={batch_id}")
+        if not again:
+            last = batch.groupBy("customer", "key").agg(F.max_by("amount", "seq").alias("amount"))
+            last.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        earlier = spark.read.schema(LAST_AMOUNTS).parquet(state).filter(F.col("batch_id") < batch_id)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).unionByName(earlier, allowMissingColumns=True)
+        arrival = Window.partitionBy("customer", "key").orderBy("batch_id", "seq")
+        deltas = (
+            rows.withColumn("delta", booked_delta(F.lag("amount").over(arrival)))
+            .filter((F.col("batch_id") == batch_id) & (F.col("is_new") | (F.col("delta") != 0)))
+            .withColumnRenamed("key", "order_id")
+            .select(*DELTA_SCHEMA.fieldNames())
+        )
+        store.append(unseen(spark, deltas, deltas_sink) if again else deltas, deltas_sink)
+
+    return start(orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
