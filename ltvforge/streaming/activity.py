@@ -41,11 +41,16 @@ def start_weekly_activity(
     )
 
     def write(updates: DataFrame, batch_id: int) -> None:
-        if store.generations(spark, table_path):
-            merged = merge_by_key(store.read(spark, table_path), updates, ["customer", "week_id"])
-        else:
-            merged = updates
-        store.replace(spark, table_path, merged)
+        # The merge reads the changed weeks twice; unless kept, each time would aggregate the micro-batch anew.
+        updates = updates.persist()
+        try:
+            if store.generations(spark, table_path):
+                merged = merge_by_key(store.read(spark, table_path), updates, ["customer", "week_id"])
+            else:
+                merged = updates
+            store.replace(spark, table_path, merged)
+        finally:
+            updates.unpersist()
 
     writer = weekly.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return start(writer, trigger)

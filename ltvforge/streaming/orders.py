@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ltvforge.operators.changes import booked_delta
 from ltvforge.sources import store
-from ltvforge.streaming.common import DELTA_SCHEMA, clean_stream, start, unseen
+from ltvforge.streaming.common import DELTA_SCHEMA, clean_stream, start
 
 LAST_AMOUNTS = "customer string, key string, amount decimal(18,2), batch_id long"
 
@@ -45,6 +45,6 @@ def start_order_deltas(
             .withColumnRenamed("key", "order_id")
             .select(*DELTA_SCHEMA.fieldNames())
         )
-        store.append(unseen(spark, deltas, deltas_sink) if again else deltas, deltas_sink)
+        store.append(store.unseen(spark, deltas, deltas_sink) if again else deltas, deltas_sink)
 
     return start(orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
