@@ -118,16 +118,18 @@ def quality_summary_by_batch(log: DataFrame) -> DataFrame:
     unregistered = unregistered_customers(
         clean.select("type", "customer")
     ).withColumn("unregistered", F.lit(True))
-    flagged = checked.join(unregistered, "customer", "left")
     is_clean = F.col("reason").isNull()
-    per_batch = flagged.groupBy("batch").agg(
+    # Counted per customer before the join, so that a busy customer is a row for each batch there.
+    per_customer = checked.groupBy("batch", "customer").agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.count(F.when(F.col("reason") == "bad_time", 1)).alias("n_bad_time"),
         F.count(F.when(F.col("reason") == "bad_amount", 1)).alias("n_bad_amount"),
         F.count(F.when(is_clean & ~F.col("type").isin(*KNOWN_TYPES), 1)).alias("n_unknown_type"),
-        F.count(
-            F.when(is_clean & F.col("type").isin(*ACTIVITY_TYPES) & F.col("unregistered"), 1)
-        ).alias("n_unregistered"),
+        F.count(F.when(is_clean & F.col("type").isin(*ACTIVITY_TYPES), 1)).alias("n_active"),
+    )
+    per_batch = per_customer.join(unregistered, "customer", "left").groupBy("batch").agg(
+        *[F.sum(c).alias(c) for c in ["n_distinct", "n_bad_time", "n_bad_amount", "n_unknown_type"]],
+        F.sum(F.when(F.col("unregistered"), F.col("n_active"))).alias("n_unregistered"),
     )
     return raw.join(per_batch, "batch", "left").select(
         "batch",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from ltvforge.operators import quality
 from ltvforge.sources import store
-from tests.events import log, visit
+from tests.events import customer, log, visit
 
 T = "2024-01-03T10:00:00.000Z"
 
@@ -14,6 +16,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_summary_counts_before_it_looks_up_customers(spark):
+    events = log(spark, customer("c1", T), visit("c1", T), visit("c2", T), visit("c2", T), visit("c1", "no time"))
+    summary = quality.quality_summary_by_batch(events)
+    assert re.search(r"Join LeftOuter, \(customer.*\n\W*Aggregate \[batch#\d+, customer#\d+\]", _plan(summary))
+    row = summary.first()
+    assert (row["n_rows"], row["n_repeated"], row["n_bad_time"], row["n_unregistered"]) == (5, 0, 1, 2)
+
+
 def test_only_rows_that_come_again_are_shuffled(spark, scratch):
     path = f"{scratch}/seen-{uuid.uuid4().hex}"
     first = log(spark, visit("c1", T), visit("c1", T))
