@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from ltvforge import session
 from ltvforge.operators import quality
 from ltvforge.sources import store
 from tests.events import customer, log, visit
@@ -24,6 +25,11 @@ def test_summary_counts_before_it_looks_up_customers(spark):
     assert (row["n_rows"], row["n_repeated"], row["n_bad_time"], row["n_unregistered"]) == (5, 0, 1, 2)
 
 
+def test_a_split_of_a_log_stays_small(spark):
+    session.configure(spark)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) <= 16 << 20
+
+
 def test_only_rows_that_come_again_are_shuffled(spark, scratch):
     path = f"{scratch}/seen-{uuid.uuid4().hex}"
     first = log(spark, visit("c1", T), visit("c1", T))
