@@ -6,7 +6,8 @@ import re
 import uuid
 
 from ltvforge import session
-from ltvforge.operators import quality
+from ltvforge.operators import documents, quality
+from ltvforge.operators.cleaning import typed_events
 from ltvforge.sources import store
 from tests.events import customer, log, visit
 
@@ -41,3 +42,11 @@ def test_only_rows_that_come_again_are_shuffled(spark, scratch):
     assert "Join" not in _plan(fresh) and fresh.count() == 2
     mixed = first.union(later).union(later)
     assert sorted(r["seq"] for r in store.unseen(spark, mixed, path).collect()) == [3, 4]
+
+
+def test_tags_are_parsed_before_visits_are_collected(spark):
+    events = log(spark, customer("c1", T), visit("c1", T, page="b"), visit("c1", T, page="a", tags="[]"), visit("c1", T, tags="x"))
+    docs = documents.customer_documents(typed_events(events))
+    collecting = [line for line in _plan(docs).splitlines() if "collect_list" in line and "visit" in line]
+    assert collecting and not any("from_json" in line for line in collecting)
+    assert [(v["page_id"], v["tags"]) for v in docs.first()["visits"]] == [("b", [{"k": "v"}]), ("a", []), ("p1", None)]
