@@ -126,7 +126,8 @@ def detector(profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE):
             ["lang_pred", "score"],
         )
 
-    return detect
+    # Spark would evaluate a deterministic function again for a filter on its result, in a second Python process.
+    return detect.asNondeterministic()
 
 
 def held_out(id_col: str = "doc_id"):
