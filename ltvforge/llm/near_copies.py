@@ -15,6 +15,7 @@ from ltvforge.llm import common
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+ROUNDING = 1e-12
 # At a similarity of 0.8, two documents share one of 20 bands of 5 registers with probability 0.9996.
 BANDS = 20
 BAND_REGISTERS = 5
@@ -89,7 +90,11 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     It is the plain Jaccard similarity where no shingle repeats.
     """
     _, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    x, y = a[1][at_a].astype(np.float64), b[1][at_b].astype(np.float64)
+    x, y = a[1][at_a], b[1][at_b]
+    if np.array_equal(x, y):
+        shared = int(x.sum())
+        return shared / (int(a[1].sum()) + int(b[1].sum()) - shared)
+    x, y = x.astype(np.float64), y.astype(np.float64)
     order = np.argsort(x / y)
     x, y = x[order], y[order]
     ratio = x / y
@@ -121,6 +126,31 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _hashes.clear()
 
 
+def _joined(docs: list[tuple[np.ndarray, np.ndarray]], signed: np.ndarray) -> np.ndarray:
+    """For each document, the place of the first one that verified links join it to.
+
+    Each pair is met once.  The lowest byte of each register tells most pairs
+    apart: equal registers have equal bytes.
+    """
+    low_bytes = np.zeros((len(docs), -(-REGISTERS // 8) * 8), np.uint8)
+    low_bytes[:, :REGISTERS] = signed & 255
+    roots = np.arange(len(docs))
+    for i in range(len(docs) - 1):
+        if (roots == roots[i]).all():
+            break
+        equal = low_bytes[i + 1 :] == low_bytes[i]
+        equal[:, REGISTERS:] = False
+        # Eight flags are added at once, each in a byte of its own, and then the bytes, by the product's highest one.
+        n_equal = (equal.view(np.uint64).sum(1) * np.uint64(0x0101010101010101)) >> np.uint64(56)
+        others = i + 1 + np.flatnonzero((n_equal >= LEAST_AGREEMENT * REGISTERS) & (roots[i + 1 :] != roots[i]))
+        agreement = (signed[others] == signed[i]).mean(1)
+        for j in others[np.argsort(-agreement, kind="stable")][: (agreement >= LEAST_AGREEMENT).sum()]:
+            if roots[j] != roots[i] and similarity(docs[i], docs[j]) >= MIN_SIMILARITY - ROUNDING:
+                low, high = sorted((roots[i], roots[j]))
+                roots[roots == high] = low
+    return roots
+
+
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links each document to the first one of those that verified links join it to, within each room.
 
@@ -132,18 +162,8 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in common.group_bounds(table["room"].to_numpy()):
             docs = [shingles(word_hashes(t)) for t in table["text"].slice(start, end - start).to_pylist()]
             signed = np.array([signature(*d) for d in docs])
-            roots = np.arange(end - start)
-            for i in range(end - start):
-                others = np.flatnonzero(roots != roots[i])
-                if not len(others):
-                    break
-                agreement = (signed[others] == signed[i]).mean(1)
-                for j in others[np.argsort(-agreement, kind="stable")][: (agreement >= LEAST_AGREEMENT).sum()]:
-                    if roots[j] != roots[i] and similarity(docs[i], docs[j]) >= MIN_SIMILARITY:
-                        low, high = sorted((roots[i], roots[j]))
-                        roots[roots == high] = low
             nodes.append(ids[start:end])
-            roots_out.append(ids[start:end][roots])
+            roots_out.append(ids[start:end][_joined(docs, signed)])
         yield pa.RecordBatch.from_arrays([np.concatenate(nodes), np.concatenate(roots_out)], ["a", "b"])
 
 
