@@ -18,6 +18,11 @@ from ltvforge.sources import sinks, store
 from ltvforge.streaming.common import clean_stream, start
 
 
+def _state_stream(spark: SparkSession, clean_sink: str, files_per_trigger: int | None) -> DataFrame:
+    """The columns of the clean events that the state needs: a micro-batch reads every column of its stream."""
+    return clean_stream(spark, clean_sink, files_per_trigger).select("seq", "type", "customer", "ts", "event_date")
+
+
 def _update_state(spark: SparkSession, batch: DataFrame, state_root: str) -> tuple[DataFrame, DataFrame]:
     """Merges a micro-batch into the stored registry and span bounds."""
     registry_path, bounds_path = f"{state_root}/registry", f"{state_root}/span_bounds"
@@ -55,7 +60,7 @@ def start_ltv_snapshots(
         ranking = ltv.top_customers_events(current_ltv(spark, weekly_path, registry, bounds), x)
         sinks.write_ranking(ranking, ranking_path, "csv")
 
-    return start(clean_stream(spark, clean_sink, files_per_trigger).writeStream.foreachBatch(write)
+    return start(_state_stream(spark, clean_sink, files_per_trigger).writeStream.foreachBatch(write)
                  .option("checkpointLocation", checkpoint), trigger)
 
 
@@ -93,5 +98,5 @@ def start_ltv_changes(
         )
         store.replace(spark, published_path, now)
 
-    return start(clean_stream(spark, clean_sink, files_per_trigger).writeStream.foreachBatch(write)
+    return start(_state_stream(spark, clean_sink, files_per_trigger).writeStream.foreachBatch(write)
                  .option("checkpointLocation", checkpoint), trigger)
